@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from learnrank.models.popularity import PopularityRecommender
 from learnrank.models.random_baseline import RandomRecommender
-from learnrank.operators.interactions import check_k
+from learnrank.operators.interactions import check_k, check_test_fraction, interaction_log
 from learnrank.operators.metrics import (
     evaluate,
     recommendation_hits,
@@ -21,7 +21,11 @@ from learnrank.operators.metrics import (
     user_metrics,
 )
 from learnrank.operators.ranking import recommendation_lists
-from learnrank.plans.split import Split, split_from_folder
+from learnrank.plans.split import Split, build_split, split_from_folder
+from learnrank.session import scratch_folder
+from learnrank.sources.results_csv import write_results_csv
+from learnrank.sources.split_store import load_split, reuse_or_build, save_split
+from learnrank.sources.tables import Tables, load_tables
 
 DEFAULT_KS = (5, 10, 20)
 
@@ -211,8 +215,70 @@ def ranking_evaluation_job(spark: SparkSession, folder: str, k: int = 10,
     return scoped_popularity_evaluation_job(spark, folder, [k], test_fraction)
 
 
+
+
+def _split_builder(tables: Tables):
+    log = interaction_log(tables.student_vle)
+
+    def build(test_fraction: float) -> Split:
+        return build_split(log, tables.vle, tables.student_registration, test_fraction)
+
+    return build
+
+
+def build_split_job(spark: SparkSession, folder: str, split_dir: str | None = None,
+                    test_fraction: float = 0.2) -> DataFrame:
+    """Build the temporal split, save it to ``split_dir`` and return its cells.
+
+    Returns ``side, user_id, item_id, weight`` read back from the saved folder. When
+    no folder is given a fresh one under the shared checkpoint folder is used.
+    """
+    check_test_fraction(test_fraction)
+    target = split_dir or scratch_folder(spark, "split")
+    tables = load_tables(spark, folder)
+    save_split(_split_builder(tables)(test_fraction), target)
+    return load_split(spark, target).cells()
+
+
+def split_reuse_job(spark: SparkSession, folder: str, split_dir: str | None = None,
+                    test_fraction: float = 0.2, rebuild: bool = False) -> DataFrame:
+    """Reuse a complete saved split with the same parameters, else rebuild and save it."""
+    check_test_fraction(test_fraction)
+    target = split_dir or scratch_folder(spark, "split")
+    tables = load_tables(spark, folder)
+    split, _ = reuse_or_build(spark, target, _split_builder(tables), test_fraction, rebuild)
+    return split.cells()
+
+
+def evaluation_run(spark: SparkSession, folder: str, scoped: bool = True, ks=DEFAULT_KS,
+                   seed: int = 0, test_fraction: float = 0.2, split_dir: str | None = None,
+                   results_dir: str | None = None, rebuild: bool = False) -> DataFrame:
+    """The evaluation job end to end.
+
+    Reads the seven tables with their declared schemas, reuses or rebuilds the
+    saved split, fits Random and Popularity, scores every k, writes the long results
+    as Parquet and the wide headed CSV, and returns the stored long results.
+    """
+    ks = check_ks(ks)
+    check_test_fraction(test_fraction)
+    tables = load_tables(spark, folder)
+    split_target = split_dir or scratch_folder(spark, "split")
+    out_target = results_dir or scratch_folder(spark, "results")
+    split, _ = reuse_or_build(spark, split_target, _split_builder(tables), test_fraction, rebuild)
+    results = leaderboard(split, ks, scoped=scoped, seed=seed)
+    long_path = f"{out_target.rstrip('/')}/leaderboard{'' if scoped else '_unscoped'}.parquet"
+    results.write.mode("overwrite").parquet(long_path)
+    stored = spark.read.parquet(long_path)
+    write_results_csv(stored, ks, out_target, scoped)
+    return stored
+
+
+def baseline_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Random and Popularity on course-scoped pools at K 5, 10 and 20."""
+    return evaluation_run(spark, folder, scoped=True)
+
+
 def unscoped_leaderboard_job(spark: SparkSession, folder: str, ks=DEFAULT_KS, seed: int = 0,
                              test_fraction: float = 0.2) -> DataFrame:
     """The evaluation job with course scoping off: every log item is a candidate."""
-    split = split_from_folder(spark, folder, test_fraction)
-    return leaderboard(split, ks, scoped=False, seed=seed)
+    return evaluation_run(spark, folder, scoped=False, ks=ks, seed=seed, test_fraction=test_fraction)
