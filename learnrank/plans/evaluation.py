@@ -282,3 +282,86 @@ def unscoped_leaderboard_job(spark: SparkSession, folder: str, ks=DEFAULT_KS, se
                              test_fraction: float = 0.2) -> DataFrame:
     """The evaluation job with course scoping off: every log item is a candidate."""
     return evaluation_run(spark, folder, scoped=False, ks=ks, seed=seed, test_fraction=test_fraction)
+
+
+# Shared DuckDB steps for the ranking oracles: split, Popularity scores, scoped pools
+# without seen items and the ranked lists (``recs``), plus the relevant cells.
+_SPLIT_CTES = """
+WITH log AS (
+  SELECT id_student AS user_id, id_site AS item_id, date AS day, sum_click AS weight FROM student_vle
+), cut AS (
+  SELECT CAST(trunc(quantile_cont(day, 0.8)) AS INTEGER) AS c FROM log WHERE day IS NOT NULL
+), train AS (
+  SELECT user_id, item_id, SUM(weight) AS weight FROM log, cut WHERE day <= c GROUP BY 1, 2
+), test AS (
+  SELECT DISTINCT user_id, item_id FROM log, cut WHERE day > c
+), items AS (SELECT DISTINCT item_id FROM log
+), users AS (SELECT DISTINCT user_id FROM log
+), pop AS (
+  SELECT i.item_id, CAST(COALESCE(SUM(t.weight), 0) AS BIGINT) AS score
+  FROM items i LEFT JOIN train t USING (item_id) GROUP BY 1
+), cat AS (
+  SELECT id_site AS item_id, code_module || '_' || code_presentation AS scope FROM vle
+  WHERE id_site IN (SELECT item_id FROM items)
+), us AS (
+  SELECT DISTINCT id_student AS user_id, code_module || '_' || code_presentation AS scope
+  FROM student_registration WHERE id_student IN (SELECT user_id FROM users)
+), pool AS (
+  SELECT DISTINCT us.user_id, cat.item_id FROM us JOIN cat USING (scope)
+), unseen AS (
+  SELECT p.user_id, p.item_id FROM {pool} p
+  WHERE NOT EXISTS (SELECT 1 FROM train t WHERE t.user_id = p.user_id AND t.item_id = p.item_id)
+), recs AS (
+  SELECT u.user_id, CAST(row_number() OVER (PARTITION BY u.user_id ORDER BY p.score DESC, u.item_id) AS INTEGER) AS rank,
+         u.item_id, p.score
+  FROM unseen u JOIN pop p USING (item_id)
+), rel AS (
+  SELECT t.user_id, t.item_id, CAST(COUNT(*) OVER (PARTITION BY t.user_id) AS BIGINT) AS n_rel FROM test t
+), per AS (
+  SELECT r.user_id, r.n_rel, CAST(COUNT(x.rank) AS BIGINT) AS hits,
+         COALESCE(SUM(1.0 / log2(x.rank + 1)), 0.0) AS dcg,
+         list_sum(list_transform(range(1, LEAST({k}, r.n_rel) + 1), lambda g: 1.0 / log2(g + 1))) AS idcg
+  FROM (SELECT DISTINCT user_id, n_rel FROM rel) r
+  LEFT JOIN (SELECT x.* FROM recs x JOIN test t USING (user_id, item_id) WHERE x.rank <= {k}) x USING (user_id)
+  GROUP BY 1, 2
+), metrics AS (
+  SELECT user_id, n_rel, hits, CAST(hits AS DOUBLE) / {k} AS precision, CAST(hits AS DOUBLE) / n_rel AS recall,
+         dcg / idcg AS ndcg, CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END AS hit_rate
+  FROM per
+)
+"""
+
+
+def ranking_sql(select: str, k: int = 10, scoped: bool = True) -> str:
+    """An oracle statement over the shared ranking steps."""
+    pool = "pool" if scoped else "(SELECT user_id, item_id FROM users, items)"
+    return _SPLIT_CTES.format(pool=pool, k=int(k)) + select
+
+
+POPULARITY_TOPK_SQL = ranking_sql("SELECT user_id, rank, item_id, score FROM recs WHERE rank <= 10")
+UNSCOPED_POPULARITY_TOPK_SQL = ranking_sql(
+    "SELECT user_id, rank, item_id, score FROM recs WHERE rank <= 10", scoped=False)
+ITEM_POPULARITY_SQL = ranking_sql("SELECT item_id, score FROM pop")
+RELEVANT_ITEMS_SQL = ranking_sql("SELECT user_id, item_id, n_rel FROM rel")
+RECOMMENDATION_LISTS_SQL = ranking_sql("""
+SELECT u.user_id, COALESCE(l.items, CAST([] AS BIGINT[])) AS items FROM users u LEFT JOIN (
+  SELECT user_id, list(item_id ORDER BY rank) AS items FROM recs WHERE rank <= 10 GROUP BY 1) l USING (user_id)
+""")
+RECOMMENDATION_HITS_SQL = ranking_sql("""
+SELECT r.user_id, x.rank, x.item_id,
+       CASE WHEN x.rank IS NULL THEN NULL ELSE (t.item_id IS NOT NULL) END AS hit
+FROM (SELECT DISTINCT user_id FROM rel) r
+LEFT JOIN (SELECT * FROM recs WHERE rank <= 10) x USING (user_id)
+LEFT JOIN test t ON t.user_id = x.user_id AND t.item_id = x.item_id
+""")
+USER_RANKING_METRICS_SQL = ranking_sql(
+    "SELECT user_id, n_rel, hits, precision, recall, ndcg, hit_rate FROM metrics")
+PRECISION_AT_K_SQL = ranking_sql("SELECT user_id, precision FROM metrics")
+RECALL_AT_K_SQL = ranking_sql("SELECT user_id, recall FROM metrics")
+HIT_RATE_AT_K_SQL = ranking_sql("SELECT user_id, hit_rate FROM metrics")
+NDCG_AT_K_SQL = ranking_sql("SELECT user_id, ndcg FROM metrics")
+RANKING_EVALUATION_SQL = ranking_sql("""
+SELECT 10 AS k, COALESCE(AVG(precision), 0.0) AS precision, COALESCE(AVG(recall), 0.0) AS recall,
+       COALESCE(AVG(ndcg), 0.0) AS ndcg, COALESCE(AVG(hit_rate), 0.0) AS hit_rate,
+       CAST(COUNT(*) AS BIGINT) AS n_users FROM metrics
+""")
