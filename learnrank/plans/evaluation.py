@@ -286,7 +286,7 @@ def unscoped_leaderboard_job(spark: SparkSession, folder: str, ks=DEFAULT_KS, se
 
 # Shared DuckDB steps for the ranking oracles: split, Popularity scores, scoped pools
 # without seen items and the ranked lists (``recs``), plus the relevant cells.
-_SPLIT_CTES = """
+RANKING_STEPS_SQL = """
 WITH log AS (
   SELECT id_student AS user_id, id_site AS item_id, date AS day, sum_click AS weight FROM student_vle
 ), cut AS (
@@ -335,7 +335,7 @@ WITH log AS (
 def ranking_sql(select: str, k: int = 10, scoped: bool = True) -> str:
     """An oracle statement over the shared ranking steps."""
     pool = "pool" if scoped else "(SELECT user_id, item_id FROM users, items)"
-    return _SPLIT_CTES.format(pool=pool, k=int(k)) + select
+    return RANKING_STEPS_SQL.format(pool=pool, k=int(k)) + select
 
 
 POPULARITY_TOPK_SQL = ranking_sql("SELECT user_id, rank, item_id, score FROM recs WHERE rank <= 10")
