@@ -45,7 +45,8 @@ class PopularityRecommender:
         self._require_fit()
         return join_catalogue(pairs, self.item_scores, ["item_id"], spread_by=["user_id"])
 
-    def recommend(self, pools: Pools, k: int) -> DataFrame:
-        """``user_id, rank, item_id, score`` for every user with a non-empty unseen pool."""
+    def recommend(self, pools: Pools, k: int, exclude_seen: bool = True) -> DataFrame:
+        """``user_id, rank, item_id, score`` for every user with a non-empty (unseen) pool."""
         self._require_fit()
-        return shared_score_topk(self.item_scores, pools, self._train, k)
+        seen = self._train if exclude_seen else self._train.limit(0)
+        return shared_score_topk(self.item_scores, pools, seen, k)

@@ -106,11 +106,12 @@ class RandomRecommender:
         h = hash_order(self.seed, F.col("user_id"), F.col("item_id"))
         return pairs.withColumn("score", F.pmod(h, F.lit(1 << 30)).cast("double") / F.lit(float(1 << 30)))
 
-    def recommend(self, pools: Pools, k: int) -> DataFrame:
-        """``user_id, rank, item_id`` for every user with a non-empty unseen pool."""
+    def recommend(self, pools: Pools, k: int, exclude_seen: bool = True) -> DataFrame:
+        """``user_id, rank, item_id`` for every user with a non-empty (unseen) pool."""
         self._require_fit()
+        seen = self._train if exclude_seen else self._train.limit(0)
         if pools.scoped:
-            return hashed_sample_topk(remove_seen(pools.pairs(), self._train), k, self.seed)
+            return hashed_sample_topk(remove_seen(pools.pairs(), seen), k, self.seed)
         users = pools.user_scope.select("user_id")
         items = pools.item_scope.select("item_id")
-        return floyd_sample_topk(users, items, self._train, k, self.seed)
+        return floyd_sample_topk(users, items, seen, k, self.seed)

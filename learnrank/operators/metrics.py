@@ -51,16 +51,21 @@ def recommendation_hits(recs: DataFrame, relevant: DataFrame, by: list[str] | No
 
 
 def user_metrics(recs: DataFrame, relevant: DataFrame, ks: list[int],
-                 by: list[str] | None = None) -> DataFrame:
+                 by: list[str] | None = None, users: DataFrame | None = None) -> DataFrame:
     """Per evaluated user and k: ``*by, user_id, k, n_rel, hits, precision, recall, ndcg, hit_rate``.
 
-    All k values come out of one aggregation over the hit rows, so the recommendations
-    are ranked once at the largest k and shuffled once.
+    Evaluated users are those with a relevant item, or the rows of ``users`` when
+    given (a user without relevant items then scores 0 everywhere). All k values
+    come out of one aggregation over the hit rows, so the recommendations are ranked
+    once at the largest k and shuffled once.
     """
     ks = sorted({check_k(k) for k in ks})
     keys = (by or []) + ["user_id"]
     rel = relevant.select(*keys, "item_id").distinct()
     n_rel = rel.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("n_rel"))
+    if users is not None:
+        n_rel = users.select(*keys).distinct().join(n_rel, keys, "left").select(
+            *keys, F.coalesce("n_rel", F.lit(0)).cast("long").alias("n_rel"))
     hit_rows = recs.where(F.col("rank") <= F.lit(max(ks))).select(*keys, "rank", "item_id").join(
         rel, keys + ["item_id"], "left_semi"
     )
