@@ -82,27 +82,30 @@ def cosine(a: Column, na: Column, b: Column, nb: Column) -> Column:
     return F.when(valid, F.round(dot(a, b) / (na * nb), SCORE_DECIMALS)).otherwise(F.lit(0.0))
 
 
-def user_profiles(train: DataFrame, features: DataFrame) -> DataFrame:
+def user_profiles(train: DataFrame, features: DataFrame, items_fit: bool | None = None) -> DataFrame:
     """``user_id, profile, pnorm``: mean feature vector over the user's distinct catalogue items.
 
     Items without features (not in the catalogue) do not count.
     """
     pairs = train.select("user_id", "item_id").distinct()
-    with_feats = join_catalogue(pairs, features, ["item_id"], spread_by=["user_id"])
+    with_feats = join_catalogue(pairs, features, ["item_id"], spread_by=["user_id"], small_fits=items_fit)
     n_items = join_catalogue(pairs, features.select("item_id").distinct(), ["item_id"], "left_semi",
-                             spread_by=["user_id"]).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+                             spread_by=["user_id"], small_fits=items_fit).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"))
     sums = with_feats.groupBy("user_id", "feature").agg(F.sum("value").alias("_s"))
     means = sums.join(n_items, "user_id").select("user_id", "feature", (F.col("_s") / F.col("_n")).alias("value"))
     grouped = means.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("feature", "value"))).alias("_e"))
     return grouped.select("user_id", F.map_from_entries("_e").alias("profile"), _norm(F.col("_e")).alias("pnorm"))
 
 
-def content_scores(pairs: DataFrame, vectors: DataFrame, profiles: DataFrame) -> DataFrame:
+def content_scores(pairs: DataFrame, vectors: DataFrame, profiles: DataFrame,
+                   items_fit: bool | None = None) -> DataFrame:
     """Add ``score`` = cosine(profile, item vector) to ``(user_id, item_id)`` pairs.
 
     Users without a profile and items without a vector score 0.
     """
-    with_items = join_catalogue(pairs, vectors, ["item_id"], how="left", spread_by=["user_id"])
+    with_items = join_catalogue(pairs, vectors, ["item_id"], how="left", spread_by=["user_id"],
+                                small_fits=items_fit)
     with_users = with_items.join(profiles, "user_id", "left")
     return with_users.select(
         *[c for c in pairs.columns],
@@ -118,16 +121,17 @@ class ContentRecommender:
     def __init__(self, features: DataFrame) -> None:
         self.features = features
         self.vectors = item_vectors(features)
+        self.items_fit = fits_broadcast(self.vectors)
         self.profiles: DataFrame | None = None
 
     def fit(self, train: DataFrame, items: DataFrame | None = None) -> "ContentRecommender":
-        self.profiles = user_profiles(train, self.features)
+        self.profiles = user_profiles(train, self.features, self.items_fit)
         return self
 
     def score(self, pairs: DataFrame) -> DataFrame:
         if self.profiles is None:
             raise RuntimeError("fit() must be called before score()")
-        return content_scores(pairs, self.vectors, self.profiles)
+        return content_scores(pairs, self.vectors, self.profiles, self.items_fit)
 
 
 def item_similarity(features: DataFrame, top_n: int = 10) -> DataFrame:

@@ -37,8 +37,8 @@ def item_outcome_features(train: DataFrame, student_assessment: DataFrame, cutof
     )
 
 
-def outcome_component(pairs: DataFrame, features: DataFrame) -> DataFrame:
+def outcome_component(pairs: DataFrame, features: DataFrame, items_fit: bool | None = None) -> DataFrame:
     """Add ``outcome`` = mean_score / 100 (0 when null or absent) to pairs."""
     joined = join_catalogue(pairs, features.select("item_id", "mean_score"), ["item_id"], how="left",
-                            spread_by=["user_id"])
+                            spread_by=["user_id"], small_fits=items_fit)
     return joined.select(*pairs.columns, F.coalesce(F.col("mean_score") / F.lit(100.0), F.lit(0.0)).alias("outcome"))

@@ -32,9 +32,10 @@ class PopularityRecommender:
         self.item_scores: DataFrame | None = None
         self._train: DataFrame | None = None
 
-    def fit(self, train: DataFrame, items: DataFrame) -> "PopularityRecommender":
+    def fit(self, train: DataFrame, items: DataFrame, items_fit: bool | None = None) -> "PopularityRecommender":
         self.item_scores = item_popularity(train, items)
         self._train = train
+        self._items_fit = items_fit
         return self
 
     def _require_fit(self) -> None:
@@ -43,7 +44,8 @@ class PopularityRecommender:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         self._require_fit()
-        return join_catalogue(pairs, self.item_scores, ["item_id"], spread_by=["user_id"])
+        return join_catalogue(pairs, self.item_scores, ["item_id"], spread_by=["user_id"],
+                              small_fits=self._items_fit)
 
     def recommend(self, pools: Pools, k: int, exclude_seen: bool = True) -> DataFrame:
         """``user_id, rank, item_id, score`` for every user with a non-empty (unseen) pool."""

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnrank import config
 from learnrank.models.base import NotFittedError
 from learnrank.operators.candidates import Pools, remove_seen
 from learnrank.operators.interactions import check_k
@@ -49,7 +50,9 @@ def floyd_sample_topk(users: DataFrame, items: DataFrame, train: DataFrame, k: i
     k = check_k(k)
     item_ord = dense_ids(items, "item_id")
     n_items = item_ord.count()
-    seen = join_catalogue(train.select("user_id", "item_id"), item_ord, ["item_id"], spread_by=["user_id"])
+    fits = n_items <= config.BROADCAST_MAX_ROWS
+    seen = join_catalogue(train.select("user_id", "item_id"), item_ord, ["item_id"], spread_by=["user_id"],
+                          small_fits=fits)
     seen_lists = seen.groupBy("user_id").agg(
         F.sort_array(F.collect_list("ordinal")).alias("seen"), F.count(F.lit(1)).alias("n_seen")
     )
@@ -76,7 +79,7 @@ def floyd_sample_topk(users: DataFrame, items: DataFrame, train: DataFrame, k: i
     )
     picked = drawn.select("user_id", ordinal.alias("ordinal"),
                           hash_order(seed + 1, F.col("user_id"), F.col("pos")).alias("_h"))
-    with_items = join_catalogue(picked, item_ord, ["ordinal"], spread_by=["user_id"])
+    with_items = join_catalogue(picked, item_ord, ["ordinal"], spread_by=["user_id"], small_fits=fits)
     ranked = top_k(with_items, k, order=[F.col("_h").asc(), F.col("item_id").asc()])
     return ranked.select("user_id", "rank", "item_id")
 

@@ -35,6 +35,13 @@ class Pools:
     user_scope: DataFrame
     item_scope: DataFrame
     scoped: bool = True
+    items_fit: bool | None = None
+
+    def catalogue_fits(self) -> bool:
+        """Whether the item side is proved small enough to broadcast (counted once)."""
+        if self.items_fit is None:
+            object.__setattr__(self, "items_fit", fits_broadcast(self.item_scope))
+        return bool(self.items_fit)
 
     def pairs(self) -> DataFrame:
         """Materialise ``(user_id, item_id)`` pool pairs."""
@@ -73,15 +80,18 @@ def scoped_pools(log: DataFrame, vle: DataFrame, student_registration: DataFrame
     """Course-scoped pools of the log's users (or of ``users`` when given)."""
     who = distinct_users(log) if users is None else users.select("user_id")
     user_scope = registered_scopes(student_registration).join(who, "user_id", "left_semi")
-    return Pools(user_scope, observed_catalogue(vle, log), scoped=True)
+    # The used catalogue is a subset of the catalogue table, so the catalogue's own
+    # (cheap) row count bounds every item-keyed table derived from it.
+    return Pools(user_scope, observed_catalogue(vle, log), scoped=True, items_fit=fits_broadcast(vle))
 
 
-def unscoped_pools(users: DataFrame, items: DataFrame) -> Pools:
+def unscoped_pools(users: DataFrame, items: DataFrame, items_fit: bool | None = None) -> Pools:
     """Every item for every user, as one shared scope."""
     return Pools(
         users.select("user_id", F.lit(ALL_ITEMS_SCOPE).alias("scope")),
         items.select("item_id", F.lit(ALL_ITEMS_SCOPE).alias("scope")),
         scoped=False,
+        items_fit=items_fit,
     )
 
 
@@ -101,6 +111,7 @@ def expand_pools(pools: Pools) -> DataFrame:
         pools.item_scope.select("item_id", "scope"),
         ["scope"],
         spread_by=["user_id"],
+        small_fits=pools.catalogue_fits(),
     ).select("user_id", "item_id")
 
 
@@ -118,7 +129,7 @@ def pool_sizes(pools: Pools, users: DataFrame) -> DataFrame:
     sizes = scope_sizes(pools)
     per_user = (
         join_catalogue(pools.user_scope, sizes, ["scope"], spread_by=["user_id"],
-                       small_fits=fits_broadcast(sizes))
+                       small_fits=pools.catalogue_fits())
         .groupBy("user_id")
         .agg(F.sum("scope_size").cast("long").alias("pool_size"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from learnrank.operators.candidates import Pools, remove_seen, scope_sizes
 from learnrank.operators.interactions import check_k
-from learnrank.operators.joins import fits_broadcast, join_catalogue
+from learnrank.operators.joins import join_catalogue
 from learnrank.operators.ordinals import ordinal_by
 
 
@@ -64,8 +64,8 @@ def shared_score_topk(item_scores: DataFrame, pools: Pools, train: DataFrame, k:
     sizes = scope_sizes(pools)
     n_seen = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
     need = pools.user_scope.select("user_id", "scope").join(n_seen, "user_id", "left")
-    need = join_catalogue(need, sizes, ["scope"], spread_by=["user_id"],
-                          small_fits=fits_broadcast(sizes))
+    fits = pools.catalogue_fits()
+    need = join_catalogue(need, sizes, ["scope"], spread_by=["user_id"], small_fits=fits)
     need = need.select(
         "user_id",
         "scope",
@@ -76,7 +76,7 @@ def shared_score_topk(item_scores: DataFrame, pools: Pools, train: DataFrame, k:
             )
         ).alias("scope_rank"),
     )
-    cands = join_catalogue(need, ranked, ["scope", "scope_rank"], spread_by=["user_id"])
+    cands = join_catalogue(need, ranked, ["scope", "scope_rank"], spread_by=["user_id"], small_fits=fits)
     unseen = remove_seen(cands.select("user_id", "item_id", "score"), train)
     return top_k(unseen, k)
 

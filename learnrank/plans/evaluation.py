@@ -42,7 +42,7 @@ def model_recommendations(split: Split, model_name: str, k: int, scoped: bool =
     """Top-k lists of one baseline: ``user_id, rank, item_id`` (and ``score`` for Popularity)."""
     pools = split.pools_for(scoped)
     if model_name == "Popularity":
-        return PopularityRecommender().fit(split.train, split.items).recommend(pools, k)
+        return PopularityRecommender().fit(split.train, split.items, split.items_fit()).recommend(pools, k)
     if model_name == "Random":
         return RandomRecommender(seed).fit(split.train, split.items).recommend(pools, k)
     raise ValueError(f"unknown baseline {model_name}")
@@ -145,7 +145,7 @@ def random_topk_job(spark: SparkSession, folder: str, k: int = 10, seed: int = 0
 def item_popularity_job(spark: SparkSession, folder: str, test_fraction: float = 0.2) -> DataFrame:
     """The fitted Popularity model: ``item_id, score`` for every item of the log."""
     split = split_from_folder(spark, folder, test_fraction)
-    model = PopularityRecommender().fit(split.train, split.items)
+    model = PopularityRecommender().fit(split.train, split.items, split.items_fit())
     return model.item_scores
 
 

@@ -18,6 +18,7 @@ from learnrank.models.hybrid import component_scores, mix, scale_within_user, sw
 from learnrank.models.outcome import item_outcome_features, outcome_component
 from learnrank.models.popularity import PopularityRecommender
 from learnrank.operators.candidates import remove_seen
+from learnrank.operators.joins import join_catalogue
 from learnrank.operators.interactions import check_k, interaction_log
 from learnrank.operators.metrics import METRICS, evaluate, relevant_items, user_metrics
 from learnrank.operators.ranking import top_k
@@ -105,7 +106,7 @@ def hybrid_scored(inputs: ModelInputs, alpha: float, beta: float, gamma: float,
                   cf=None, content=None) -> DataFrame:
     """Unseen pool pairs with scaled components and the mixed ``score``."""
     comps = component_scores(inputs.unseen_pairs(), cf or svd_model(inputs, rank), content or content_model(inputs),
-                             inputs.outcome_features())
+                             inputs.outcome_features(), inputs.split.items_fit())
     return mix(scale_within_user(comps), alpha, beta, gamma)
 
 
@@ -136,7 +137,7 @@ def model_comparison_job(spark: SparkSession, folder: str, k: int = 10) -> DataF
     k = check_k(k)
     inputs = model_inputs(spark, folder)
     s = inputs.split
-    pop = PopularityRecommender().fit(s.train, s.items).recommend(s.pools, k)
+    pop = PopularityRecommender().fit(s.train, s.items, s.items_fit()).recommend(s.pools, k)
     lists = {
         "popularity_item": pop,
         "content_item": serve(content_model(inputs), s.pools, s.train, k),
@@ -153,14 +154,14 @@ def score_decomposition_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per learner and unseen pool item: three component scores, their sum and its rank."""
     inputs = model_inputs(spark, folder)
     s = inputs.split
-    pop = PopularityRecommender().fit(s.train, s.items).item_scores
+    pop = PopularityRecommender().fit(s.train, s.items, s.items_fit()).item_scores
     top_value = pop.agg(F.max("score")).first()[0] or 0
     share = (F.col("score").cast("double") / F.lit(float(top_value))) if top_value > 0 else F.lit(0.0)
     pop_scaled = pop.select("item_id", share.alias("popularity"))
     pairs = inputs.unseen_pairs()
-    with_pop = pairs.join(pop_scaled, "item_id")
+    with_pop = join_catalogue(pairs, pop_scaled, ["item_id"], spread_by=["user_id"], small_fits=s.items_fit())
     with_content = content_model(inputs).score(with_pop).withColumnRenamed("score", "content")
-    comps = outcome_component(with_content, inputs.outcome_features())
+    comps = outcome_component(with_content, inputs.outcome_features(), s.items_fit())
     total = F.round(F.col("popularity") + F.col("content") + F.col("outcome"), 9)
     w = Window.partitionBy("user_id").orderBy(F.col("total").desc(), F.col("item_id").asc())
     return comps.withColumn("total", total).withColumn("rank", F.row_number().over(w).cast("int")).select(
@@ -169,7 +170,7 @@ def score_decomposition_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scoped_popularity_user_metrics(split: Split, k: int) -> DataFrame:
-    recs = PopularityRecommender().fit(split.train, split.items).recommend(split.pools, k)
+    recs = PopularityRecommender().fit(split.train, split.items, split.items_fit()).recommend(split.pools, k)
     return user_metrics(recs, relevant_items(split.test), [k]).drop("k")
 
 
@@ -243,7 +244,7 @@ def outcome_precision_job(spark: SparkSession, folder: str, k: int = 10) -> Data
     k = check_k(k)
     inputs = model_inputs(spark, folder)
     s = inputs.split
-    recs = PopularityRecommender().fit(s.train, s.items).recommend(s.pools, k)
+    recs = PopularityRecommender().fit(s.train, s.items, s.items_fit()).recommend(s.pools, k)
     per_user = outcome_precision_per_user(recs, relevant_items(s.test), inputs.outcome_features(), k)
     return per_user.agg(
         F.lit(k).cast("int").alias("k"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnrank.operators.candidates import Pools, scoped_pools, unscoped_pools
+from learnrank.operators.joins import fits_broadcast
 from learnrank.operators.interactions import (
     cells,
     check_test_fraction,
@@ -38,6 +39,12 @@ class Split:
     items: DataFrame
     pools: Pools
 
+    def items_fit(self) -> bool:
+        """Whether item-keyed tables of this split (one row per log item at most) may be broadcast."""
+        if "_items_fit" not in self.__dict__:
+            object.__setattr__(self, "_items_fit", fits_broadcast(self.items))
+        return self.__dict__["_items_fit"]
+
     def cells(self) -> DataFrame:
         """``side, user_id, item_id, weight`` for both sides."""
         return self.train.select(F.lit("train").alias("side"), "user_id", "item_id", "weight").unionByName(
@@ -46,7 +53,7 @@ class Split:
 
     def unscoped_pools(self) -> Pools:
         """Every log item for every log user."""
-        return unscoped_pools(self.users, self.items)
+        return unscoped_pools(self.users, self.items, self.items_fit())
 
     def pools_for(self, scoped: bool) -> Pools:
         return self.pools if scoped else self.unscoped_pools()
@@ -57,15 +64,34 @@ def build_split(log: DataFrame, vle: DataFrame, student_registration: DataFrame,
     """Split ``log`` at its cutoff day and derive the shared id spaces and pools."""
     f = check_test_fraction(test_fraction)
     cutoff = temporal_cutoff_value(log, f)
-    users = distinct_users(log)
+    pairs = pair_sides(log, cutoff)
+    users = pairs.select("user_id").distinct()
     return Split(
         cutoff=cutoff,
         test_fraction=f,
-        train=cells(side_rows(log, cutoff, "train")),
-        test=cells(side_rows(log, cutoff, "test")),
+        train=pairs.where(F.col("n_train") > 0).select("user_id", "item_id", F.col("train_weight").alias("weight")),
+        test=pairs.where(F.col("n_test") > 0).select("user_id", "item_id", F.col("test_weight").alias("weight")),
         users=users,
-        items=distinct_items(log),
-        pools=scoped_pools(log, vle, student_registration, users),
+        items=pairs.select("item_id").distinct(),
+        pools=scoped_pools(pairs, vle, student_registration, users),
+    )
+
+
+def pair_sides(log: DataFrame, cutoff: int) -> DataFrame:
+    """One row per (user, item) of the whole log with both sides' row counts and click sums.
+
+    Every part of the split derives from this one aggregate, so the log is shuffled
+    once and Spark reuses that exchange for the train cells, the test cells and the
+    id spaces. Undated rows count toward neither side but still place the pair,
+    and with it the user and the item, in the id spaces.
+    """
+    in_train = F.col("day") <= F.lit(cutoff)
+    in_test = F.col("day") > F.lit(cutoff)
+    return log.groupBy("user_id", "item_id").agg(
+        F.count_if(in_train).alias("n_train"),
+        F.coalesce(F.sum(F.when(in_train, F.col("weight"))), F.lit(0)).cast("long").alias("train_weight"),
+        F.count_if(in_test).alias("n_test"),
+        F.coalesce(F.sum(F.when(in_test, F.col("weight"))), F.lit(0)).cast("long").alias("test_weight"),
     )
 
 

@@ -98,7 +98,9 @@ def test_salted_join_equals_broadcast_join(spark):
     assert a == c
 
 
-def test_svd_matches_numpy(spark):
+@pytest.mark.parametrize("gramian_max", [4096, 0])
+def test_svd_matches_numpy(spark, gramian_max, monkeypatch):
+    monkeypatch.setattr(config, "GRAMIAN_MAX_ITEMS", gramian_max)
     rng = np.random.default_rng(1)
     cells = [(u, i, int(rng.integers(1, 9))) for u in range(12) for i in range(9) if rng.random() < 0.5]
     train = spark.createDataFrame(cells, "user_id long, item_id long, weight long")
