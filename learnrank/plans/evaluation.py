@@ -288,7 +288,7 @@ def unscoped_leaderboard_job(spark: SparkSession, folder: str, ks=DEFAULT_KS, se
 # without seen items and the ranked lists (``recs``), plus the relevant cells.
 RANKING_STEPS_SQL = """
 WITH log AS (
-  SELECT id_student AS user_id, id_site AS item_id, date AS day, sum_click AS weight FROM student_vle
+  SELECT id_student AS user_id, id_site AS item_id, date AS day, sum_click AS weight FROM {source}
 ), cut AS (
   SELECT CAST(trunc(quantile_cont(day, 0.8)) AS INTEGER) AS c FROM log WHERE day IS NOT NULL
 ), train AS (
@@ -332,10 +332,10 @@ WITH log AS (
 """
 
 
-def ranking_sql(select: str, k: int = 10, scoped: bool = True) -> str:
-    """An oracle statement over the shared ranking steps."""
+def ranking_sql(select: str, k: int = 10, scoped: bool = True, source: str = "student_vle") -> str:
+    """An oracle statement over the shared ranking steps, reading the log from ``source``."""
     pool = "pool" if scoped else "(SELECT user_id, item_id FROM users, items)"
-    return RANKING_STEPS_SQL.format(pool=pool, k=int(k)) + select
+    return RANKING_STEPS_SQL.format(pool=pool, k=int(k), source=source) + select
 
 
 POPULARITY_TOPK_SQL = ranking_sql("SELECT user_id, rank, item_id, score FROM recs WHERE rank <= 10")

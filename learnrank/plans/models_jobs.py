@@ -294,7 +294,7 @@ SELECT item_id, CAST(rank AS INTEGER) AS rank, other_item_id, similarity FROM ra
 """
 
 def _content_sql(select: str) -> str:
-    base = RANKING_STEPS_SQL.format(pool="pool", k=10)
+    base = RANKING_STEPS_SQL.format(pool="pool", k=10, source="student_vle")
     return base + ", " + _FEATURES_CTE + """,
 ti AS (SELECT DISTINCT t.user_id, t.item_id FROM train t WHERE t.item_id IN (SELECT item_id FROM feat)),
 prof AS (
@@ -318,7 +318,7 @@ CONTENT_TOPK_SQL = _content_sql("SELECT user_id, rank, item_id, score FROM crecs
 
 
 def _outcome_sql(select: str) -> str:
-    return RANKING_STEPS_SQL.format(pool="pool", k=10) + """,
+    return RANKING_STEPS_SQL.format(pool="pool", k=10, source="student_vle") + """,
 us_score AS (SELECT id_student AS user_id, AVG(score) AS user_score FROM student_assessment, cut
              WHERE date_submitted <= c AND score IS NOT NULL GROUP BY 1),
 outcome AS (SELECT t.item_id, CAST(COUNT(*) AS BIGINT) AS access_count, AVG(s.user_score) AS mean_score
@@ -360,3 +360,21 @@ l AS (SELECT 'gender' AS attribute, gender AS value, * FROM j UNION ALL SELECT '
 SELECT attribute, value, CAST(COUNT(*) AS BIGINT) AS n_users, AVG(precision) AS precision, AVG(recall) AS recall,
        AVG(ndcg) AS ndcg, AVG(hit_rate) AS hit_rate FROM l GROUP BY 1, 2
 """)
+
+
+SCORE_DECOMPOSITION_SQL = _content_sql("""
+, us_score AS (SELECT id_student AS user_id, AVG(score) AS user_score FROM student_assessment, cut
+               WHERE date_submitted <= c AND score IS NOT NULL GROUP BY 1),
+outcome AS (SELECT t.item_id, AVG(s.user_score) AS mean_score
+            FROM (SELECT DISTINCT user_id, item_id FROM train) t LEFT JOIN us_score s USING (user_id) GROUP BY 1),
+top AS (SELECT MAX(score) AS m FROM pop),
+parts AS (
+  SELECT c.user_id, c.item_id,
+         CASE WHEN top.m > 0 THEN CAST(p.score AS DOUBLE) / top.m ELSE 0.0 END AS popularity,
+         c.score AS content, COALESCE(o.mean_score / 100.0, 0.0) AS outcome
+  FROM cscore c JOIN pop p USING (item_id) CROSS JOIN top LEFT JOIN outcome o USING (item_id)
+), totals AS (SELECT *, round(popularity + content + outcome, 9) AS total FROM parts)
+SELECT user_id, item_id, popularity, content, outcome, total,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY total DESC, item_id) AS INTEGER) AS rank
+FROM totals
+""")
