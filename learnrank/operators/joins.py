@@ -1,11 +1,14 @@
 """Join strategies for a large side against a catalogue-sized side.
 
-Many joins here match a user-keyed table against a table keyed by a course scope or
-a rank within a scope. Scope keys are few and some are hot: one presentation can
-hold a third of all learners. Hashing such a key puts all its rows in one task, so
-the smaller side is either broadcast, after a count has proved it small, or
-replicated over a fixed number of salt values while the larger side is spread over
-them.
+Many joins here match a user-keyed table against a table keyed by a course scope, a
+rank within a scope or an item. Some keys are hot: one presentation can hold a third
+of all learners and one landing page a tenth of all clicks. Hashing such a key puts
+all its rows in one task, so the smaller side is either broadcast, after a count has
+proved it small, or the hot keys are found in a sample of the larger side and only
+they are spread: their rows on the large side get one of ``SALT_BUCKETS`` salts and
+their rows on the small side are copied once per salt. Every other key keeps salt 0,
+so the small side grows only by the hot keys' rows. The join stays exact; the sample
+only decides where rows go.
 """
 
 from __future__ import annotations
@@ -15,6 +18,13 @@ from pyspark.sql import functions as F
 
 from learnrank import config
 
+# A key is hot when it holds at least this share of a sample of the large side.
+HOT_KEY_SHARE = 0.01
+
+# Fraction of the large side sampled to find hot keys, and the sample's seed.
+HOT_KEY_SAMPLE = 0.01
+HOT_KEY_SEED = 17
+
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when a count proves ``df`` has at most ``max_rows`` rows."""
@@ -24,15 +34,30 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def hot_keys(big: DataFrame, on: list[str]) -> DataFrame:
+    """Keys of ``big`` holding at least ``HOT_KEY_SHARE`` of a sample, with their salt count.
+
+    At most ``1 / HOT_KEY_SHARE`` keys qualify, so the result is tiny and is built
+    on the driver from the sampled counts.
+    """
+    sample = big.select(*on).sample(fraction=HOT_KEY_SAMPLE, seed=HOT_KEY_SEED)
+    counts = sample.groupBy(*on).agg(F.count(F.lit(1)).alias("_c"))
+    total = counts.agg(F.sum("_c")).first()[0] or 0
+    floor = max(20.0, HOT_KEY_SHARE * total)
+    rows = counts.where(F.col("_c") >= F.lit(floor)).select(*on).collect()
+    schema = big.select(*on).schema
+    spark = big.sparkSession
+    keys = spark.createDataFrame([tuple(r) for r in rows], schema)
+    return keys.withColumn("_n", F.lit(int(config.SALT_BUCKETS)))
+
+
 def join_catalogue(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
                    spread_by: list[str] | None = None, small_fits: bool | None = None) -> DataFrame:
     """Join ``big`` to the catalogue-sized ``small`` without a hot-key task.
 
-    ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept). When ``small`` is
-    proved small it is broadcast. Otherwise every row of ``big`` gets a salt derived
-    from ``spread_by`` (its identifying columns), ``small`` is replicated once per
-    salt value, and the join runs on the key plus the salt, so a hot key is split
-    over ``SALT_BUCKETS`` tasks.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; rows of ``big``
+    are never duplicated or lost. ``spread_by`` names the columns of ``big`` that
+    pick a hot row's salt (its identifying columns).
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
@@ -40,8 +65,12 @@ def join_catalogue(big: DataFrame, small: DataFrame, on: list[str], how: str = "
         small_fits = fits_broadcast(small)
     if small_fits:
         return big.join(F.broadcast(small), on, how)
-    buckets = config.SALT_BUCKETS
+    hot = F.broadcast(hot_keys(big, on))
     cols = spread_by or big.columns
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    salted_big = big.join(hot, on, "left").withColumn(
+        "_salt", F.when(F.col("_n").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*cols), F.col("_n")))
+    ).drop("_n")
+    salted_small = small.join(hot, on, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_n"), F.lit(1)) - F.lit(1)))
+    ).drop("_n")
     return salted_big.join(salted_small, on + ["_salt"], how).drop("_salt")

@@ -13,7 +13,7 @@ from learnrank.functions.columns import student_t_two_sided_p
 from learnrank.models.factors import SvdRecommender
 from learnrank.models.random_baseline import RandomRecommender
 from learnrank.operators.candidates import remove_seen
-from learnrank.operators.joins import join_catalogue
+from learnrank.operators.joins import hot_keys, join_catalogue
 from learnrank.operators.ordinals import ordinal_by
 from learnrank.plans.evaluation import model_recommendations
 from learnrank.plans.split import split_from_folder
@@ -83,16 +83,23 @@ def test_ordinals_with_many_buckets(spark):
     assert rows == [(v, n) for n, v in enumerate(sorted(r[0] for r in rows))]
 
 
-def test_salted_join_equals_broadcast_join(spark):
-    big = spark.createDataFrame([(u, "hot" if u % 3 else f"s{u % 7}") for u in range(500)], "user_id long, scope string")
-    small = spark.createDataFrame([(i, "hot" if i < 20 else f"s{i % 7}") for i in range(60)], "item_id long, scope string")
-    a = sorted(tuple(r) for r in join_catalogue(big, small, ["scope"], spread_by=["user_id"], small_fits=True).collect())
-    b = sorted(tuple(r) for r in join_catalogue(big, small, ["scope"], spread_by=["user_id"], small_fits=False).collect())
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_broadcast_join(spark, how):
+    # Two thirds of the large side share one key, so the sample marks it hot.
+    big = spark.range(20000).select(
+        F.col("id").alias("user_id"),
+        F.when(F.col("id") % 3 != 0, F.lit("hot")).otherwise(F.concat(F.lit("s"), (F.col("id") % 11).cast("string")))
+        .alias("scope"))
+    small = spark.createDataFrame([(i, "hot" if i < 20 else f"s{i % 7}") for i in range(60)],
+                                  "item_id long, scope string")
+    a = sorted(tuple(r) for r in join_catalogue(big, small, ["scope"], how, ["user_id"], small_fits=True).collect())
+    b = sorted(tuple(r) for r in join_catalogue(big, small, ["scope"], how, ["user_id"], small_fits=False).collect())
     assert a == b and len(a) > 0
+    assert hot_keys(big, ["scope"]).collect()[0]["scope"] == "hot"
     before = config.BROADCAST_MAX_ROWS
     config.BROADCAST_MAX_ROWS = 0
     try:
-        c = sorted(tuple(r) for r in join_catalogue(big, small, ["scope"], spread_by=["user_id"]).collect())
+        c = sorted(tuple(r) for r in join_catalogue(big, small, ["scope"], how, ["user_id"]).collect())
     finally:
         config.BROADCAST_MAX_ROWS = before
     assert a == c
