@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 
 from learnrank.operators.candidates import Pools, scoped_pools, unscoped_pools
 from learnrank.operators.joins import fits_broadcast
-from learnrank.operators.interactions import (
-    cells,
-    check_test_fraction,
-    distinct_items,
-    distinct_users,
-    interaction_log,
-    side_rows,
-    temporal_cutoff_value,
-)
+from learnrank.operators.interactions import check_test_fraction, interaction_log, temporal_cutoff_value
+from learnrank.session import cut_lineage
 from learnrank.sources.tables import read_table
 
 
@@ -64,7 +57,9 @@ def build_split(log: DataFrame, vle: DataFrame, student_registration: DataFrame,
     """Split ``log`` at its cutoff day and derive the shared id spaces and pools."""
     f = check_test_fraction(test_fraction)
     cutoff = temporal_cutoff_value(log, f)
-    pairs = pair_sides(log, cutoff)
+    # Stored once: every branch (cells, id spaces, pools) reads these rows instead of
+    # rescanning and reshuffling the log with its own pruned columns and filters.
+    pairs = cut_lineage(pair_sides(log, cutoff))
     users = pairs.select("user_id").distinct()
     return Split(
         cutoff=cutoff,
