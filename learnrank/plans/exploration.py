@@ -83,6 +83,44 @@ SELECT id_student AS user_id, CAST(SUM(sum_click) AS BIGINT) AS total_clicks FRO
 """
 
 
+def item_reach(student_vle: DataFrame, *scope: str) -> DataFrame:
+    """``*scope, item_id, n_students``: distinct learners who clicked each item.
+
+    Keys are grouped as stored (a null key is its own group) and null learners are
+    not counted. Spark plans the distinct count as two aggregates: the first
+    removes repeated (key, learner) rows map-side, the second adds up per-key
+    partial counts, so an item clicked by a third of all learners is still spread
+    over many tasks before its final sum.
+    """
+    keys = [F.col(c) for c in scope] + [F.col("id_site").alias("item_id")]
+    return student_vle.groupBy(*keys).agg(
+        F.count_distinct("id_student").cast("long").alias("n_students")
+    )
+
+
+def item_reach_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct learners per item over the whole click log."""
+    return item_reach(read_table(spark, folder, "student_vle"))
+
+
+ITEM_REACH_SQL = """
+SELECT id_site AS item_id, CAST(COUNT(DISTINCT id_student) AS BIGINT) AS n_students
+FROM student_vle GROUP BY 1
+"""
+
+
+def item_reach_by_scope_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct learners per item within each module presentation."""
+    return item_reach(read_table(spark, folder, "student_vle"), "code_module", "code_presentation")
+
+
+ITEM_REACH_BY_SCOPE_SQL = """
+SELECT code_module, code_presentation, id_site AS item_id,
+       CAST(COUNT(DISTINCT id_student) AS BIGINT) AS n_students
+FROM student_vle GROUP BY 1, 2, 3
+"""
+
+
 def user_mean_score(student_assessment: DataFrame) -> DataFrame:
     """``user_id, mean_score, n_scores``: unweighted mean of the non-null scores."""
     return student_assessment.groupBy(F.col("id_student").alias("user_id")).agg(
