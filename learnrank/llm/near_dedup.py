@@ -192,8 +192,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = stored(usable.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "classes")
     regions = stored(_regions(classes), "candidates")
+    # Candidates grow with the documents: the merge hint keeps them from being broadcast while they are few.
     confirmed = (
-        regions.join(texts, "doc_id")
+        regions.hint("merge").join(texts, "doc_id")
         .select("leader", "chunk", "doc_id", "text")
         .repartition("leader", "chunk")
         .sortWithinPartitions("leader", "chunk")
