@@ -17,8 +17,8 @@ from learnrank.sources.tables import read_raw
 
 #: Vectors in one block of candidates, and queries in one block.
 BLOCK_VECTORS, BLOCK_QUERIES = 8_192, 1_024
-#: Shares of the lists after which the bounds are compared.
-STOPS = (0.1, 0.25, 0.5, 1.0)
+#: Shares of the lists after which the bounds are compared; vectors still in doubt after the last are scored.
+STOPS = (0.8, 0.95)
 
 _EXACT = 2**52
 
@@ -36,8 +36,10 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        self.order = np.argsort(self.vectors, axis=0, kind="stable").T
-        self.values = np.take_along_axis(self.vectors.T, self.order, axis=1).astype(np.float64)
+        rising = np.argsort(self.vectors, axis=0, kind="stable").T
+        values = np.take_along_axis(self.vectors.T, rising, axis=1).astype(np.float64)
+        # Lists from the lowest value on, and from the highest on.
+        self.order, self.values = np.stack([rising, rising[:, ::-1]]), np.stack([values, values[:, ::-1]])
 
     def best(self, query: np.ndarray, k: int, own: int | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best vectors, ties to the smaller id; ``own`` is left out."""
@@ -52,24 +54,22 @@ class SortedLists:
     def _in_doubt(self, query: np.ndarray, use: np.ndarray, k: int) -> np.ndarray:
         """Vectors that the bounds can't rule out."""
         n, weights = len(self.ids), query[use].astype(np.float64)
-        falling = weights > 0
-        order = np.where(falling[:, None], self.order[use, ::-1], self.order[use])
-        gains = np.where(falling[:, None], self.values[use, ::-1], self.values[use]) * weights[:, None]
-        if np.abs(gains).max(axis=1).sum() > _EXACT:
+        end = (weights > 0).astype(int)
+        best, worst = self.values[end, use, 0] * weights, self.values[end, use, -1] * weights
+        if np.maximum(np.abs(best), np.abs(worst)).sum() > _EXACT:
             return np.arange(n)
-        worst = gains[:, -1]
         lower, read = np.full(n, worst.sum()), 0
-        for share in STOPS[:-1]:
+        for share in STOPS:
             upto = int(n * share)
-            lower += np.bincount(order[:, read:upto].ravel(), (gains[:, read:upto] - worst[:, None]).ravel(), n)
-            room = gains[:, upto] - worst
-            known = np.bincount(order[:, :upto].ravel(), np.repeat(room, upto), n)
-            upper = lower + room.sum() - known
-            kth = np.partition(lower, n - k)[n - k]
-            doubt = np.flatnonzero(upper >= kth)
-            if len(doubt) <= max(4 * k, n // 50):
-                return doubt
+            gains = self.values[end, use, read:upto] * weights[:, None] - worst[:, None]
+            lower += np.bincount(self.order[end, use, read:upto].ravel(), gains.ravel(), n)
             read = upto
+            # In a list that hasn't shown a vector yet, it can have the next value at best.
+            room = self.values[end, use, upto] * weights - worst
+            upper = lower + np.bincount(self.order[end, use, upto:].ravel(), np.repeat(room, n - upto), n)
+            doubt = np.flatnonzero(upper >= np.partition(lower, n - k)[n - k])
+            if len(doubt) <= max(4 * k, n // 10):
+                break
         return doubt
 
 
