@@ -148,7 +148,7 @@ def item_similarity(features: DataFrame, top_n: int = 10) -> DataFrame:
     scoped = join_catalogue(
         vecs,
         features.where(F.col("feature").startswith("scope:")).select("item_id", F.col("feature").alias("scope")),
-        ["item_id"],
+        ["item_id"], spread_by=["item_id"],
     )
     scoped = scoped.withColumn("cls", F.map_entries("vec"))
     members = scoped.withColumn(

@@ -40,7 +40,7 @@ class PopularityRecommender:
 
     def _require_fit(self) -> None:
         if self.item_scores is None or self._train is None:
-            raise NotFittedError("fit() must be called before recommend()")
+            raise NotFittedError("this model has no training data yet")
 
     def score(self, pairs: DataFrame) -> DataFrame:
         self._require_fit()

@@ -101,7 +101,7 @@ class RandomRecommender:
 
     def _require_fit(self) -> None:
         if self._train is None:
-            raise NotFittedError("fit() must be called before recommend()")
+            raise NotFittedError("this model has no training data yet")
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Scores in [0, 1) from the seeded hash, for use through the generic harness."""

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from learnrank import config
 
@@ -48,7 +49,7 @@ def hot_keys(big: DataFrame, on: list[str]) -> DataFrame:
     schema = big.select(*on).schema
     spark = big.sparkSession
     keys = spark.createDataFrame([tuple(r) for r in rows], schema)
-    return keys.withColumn("_n", F.lit(int(config.SALT_BUCKETS)))
+    return keys.withColumn("_hot_salts", F.lit(int(config.SALT_BUCKETS)))
 
 
 def join_catalogue(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
@@ -57,7 +58,7 @@ def join_catalogue(big: DataFrame, small: DataFrame, on: list[str], how: str = "
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; rows of ``big``
     are never duplicated or lost. ``spread_by`` names the columns of ``big`` that
-    pick a hot row's salt (its identifying columns).
+    pick a hot row's salt (its identifying columns; by default all that can be hashed).
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
@@ -66,11 +67,11 @@ def join_catalogue(big: DataFrame, small: DataFrame, on: list[str], how: str = "
     if small_fits:
         return big.join(F.broadcast(small), on, how)
     hot = F.broadcast(hot_keys(big, on))
-    cols = spread_by or big.columns
+    cols = spread_by or [f.name for f in big.schema.fields if not isinstance(f.dataType, T.MapType)]
     salted_big = big.join(hot, on, "left").withColumn(
-        "_salt", F.when(F.col("_n").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*cols), F.col("_n")))
-    ).drop("_n")
+        "_join_salt", F.when(F.col("_hot_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*cols), F.col("_hot_salts")))
+    ).drop("_hot_salts")
     salted_small = small.join(hot, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_n"), F.lit(1)) - F.lit(1)))
-    ).drop("_n")
-    return salted_big.join(salted_small, on + ["_salt"], how).drop("_salt")
+        "_join_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_hot_salts"), F.lit(1)) - F.lit(1)))
+    ).drop("_hot_salts")
+    return salted_big.join(salted_small, on + ["_join_salt"], how).drop("_join_salt")

@@ -8,6 +8,8 @@ one ranking at the largest K.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from learnrank.operators.metrics import (
 )
 from learnrank.operators.ranking import recommendation_lists
 from learnrank.plans.split import Split, build_split, split_from_folder
-from learnrank.session import scratch_folder
+from learnrank.session import checkpoint_root, scratch_folder
 from learnrank.sources.results_csv import write_results_csv
 from learnrank.sources.split_store import load_split, reuse_or_build, save_split
 from learnrank.sources.tables import Tables, load_tables
@@ -240,11 +242,24 @@ def build_split_job(spark: SparkSession, folder: str, split_dir: str | None = No
     return load_split(spark, target).cells()
 
 
+def shared_split_folder(spark: SparkSession, folder: str, test_fraction: float) -> str:
+    """The folder, under the shared checkpoint folder, where jobs keep the split of these tables.
+
+    Its name follows from the files' paths, sizes and times, so changed tables get a new split.
+    """
+    paths = [f"{folder.rstrip('/')}/{name}.parquet" for name in ("student_vle", "vle", "student_registration")]
+    files = spark.read.format("binaryFile").load(paths).select(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+    state = files.agg(F.count("h"), F.sum("h")).first()
+    key = hashlib.sha256(repr((folder, float(test_fraction), int(state[0]), int(state[1] or 0))).encode()).hexdigest()
+    return f"{checkpoint_root(spark).rstrip('/')}/split-of-{key[:32]}"
+
+
 def split_reuse_job(spark: SparkSession, folder: str, split_dir: str | None = None,
                     test_fraction: float = 0.2, rebuild: bool = False) -> DataFrame:
     """Reuse a complete saved split with the same parameters, else rebuild and save it."""
     check_test_fraction(test_fraction)
-    target = split_dir or scratch_folder(spark, "split")
+    target = split_dir or shared_split_folder(spark, folder, test_fraction)
     tables = load_tables(spark, folder)
     split, _ = reuse_or_build(spark, target, _split_builder(tables), test_fraction, rebuild)
     return split.cells()
@@ -262,7 +277,7 @@ def evaluation_run(spark: SparkSession, folder: str, scoped: bool = True, ks=DEF
     ks = check_ks(ks)
     check_test_fraction(test_fraction)
     tables = load_tables(spark, folder)
-    split_target = split_dir or scratch_folder(spark, "split")
+    split_target = split_dir or shared_split_folder(spark, folder, test_fraction)
     out_target = results_dir or scratch_folder(spark, "results")
     split, _ = reuse_or_build(spark, split_target, _split_builder(tables), test_fraction, rebuild)
     results = leaderboard(split, ks, scoped=scoped, seed=seed)

@@ -1,4 +1,4 @@
-"""Popularity and Random baselines on a 3 x 5 training matrix."""
+"""Popularity and Random baselines on a small click table."""
 
 from __future__ import annotations
 
@@ -9,14 +9,16 @@ from learnrank.models.popularity import PopularityRecommender
 from learnrank.models.random_baseline import RandomRecommender
 from learnrank.operators.candidates import Pools, unscoped_pools
 
-TRAIN = [(0, 0, 3), (0, 1, 1), (1, 4, 2), (2, 0, 2), (2, 4, 1)]
+# Clicks of four learners on seven items. Totals: 101: 9, 103: 6, 106: 5, 102: 4, 105: 4, 104 and 107: 0.
+TRAIN = [(11, 101, 5), (11, 102, 4), (12, 103, 6), (12, 101, 1), (13, 106, 5), (13, 105, 4), (14, 101, 3)]
+ITEMS = range(101, 108)
 
 
 @pytest.fixture(scope="module")
 def data(spark):
     train = spark.createDataFrame(TRAIN, "user_id long, item_id long, weight long")
-    users = spark.createDataFrame([(u,) for u in range(3)], "user_id long")
-    items = spark.createDataFrame([(i,) for i in range(5)], "item_id long")
+    users = spark.createDataFrame([(u,) for u in range(11, 15)], "user_id long")
+    items = spark.createDataFrame([(i,) for i in ITEMS], "item_id long")
     return train, users, items
 
 
@@ -34,58 +36,44 @@ def pool_of(spark, user, items):
     )
 
 
-def test_popularity_whole_catalogue_excludes_seen(spark, data):
+def test_popularity_ranks_by_clicks_then_id(spark, data):
     train, users, items = data
     model = PopularityRecommender().fit(train, items)
-    assert lists(model.recommend(unscoped_pools(users, items), 3))[0] == [4, 2, 3]
+    unseen = lists(model.recommend(unscoped_pools(users, items), 5))
+    assert unseen == {11: [103, 106, 105, 104, 107], 12: [106, 102, 105, 104, 107], 13: [101, 103, 102, 104, 107], 14: [103, 106, 102, 105, 104]}
+    everything = lists(model.recommend(unscoped_pools(users, items), 4, exclude_seen=False))
+    assert set(map(tuple, everything.values())) == {(101, 103, 106, 102)}
 
 
-def test_popularity_without_excluding_seen(spark, data):
-    train, users, items = data
-    got = lists(PopularityRecommender().fit(train, items).recommend(unscoped_pools(users, items), 2, exclude_seen=False))
-    assert got[0] == [0, 4] and got[2] == [0, 4]
-
-
-def test_popularity_restricted_pool(spark, data):
+def test_popularity_keeps_to_the_pool(spark, data):
     train, _, items = data
-    model = PopularityRecommender().fit(train, items)
-    assert lists(model.recommend(pool_of(spark, 0, [1, 2, 3]), 3))[0] == [2, 3]
-    assert lists(model.recommend(pool_of(spark, 0, [1, 2, 3]), 3, exclude_seen=False))[0] == [1, 2, 3]
-
-
-def test_random_is_repeatable(spark, data):
-    train, users, items = data
-    pools = unscoped_pools(users, items)
-    a = lists(RandomRecommender(42).fit(train, items).recommend(pools, 3))
-    b = lists(RandomRecommender(42).fit(train, items).recommend(pools, 3))
-    assert a == b
+    model, pool = PopularityRecommender().fit(train, items), pool_of(spark, 13, [107, 105, 102, 101])
+    assert lists(model.recommend(pool, 6)) == {13: [101, 102, 107]}
+    assert lists(model.recommend(pool, 6, exclude_seen=False)) == {13: [101, 102, 105, 107]}
 
 
-def test_random_excludes_seen(spark, data):
+@pytest.mark.parametrize("k", [2, 4, 50])
+def test_random_draws_unseen_items_repeatably(spark, data, k):
     train, users, items = data
-    got = lists(RandomRecommender(7).fit(train, items).recommend(unscoped_pools(users, items), 3))[0]
-    assert 0 not in got and 1 not in got and len(got) == 3
+    draw = lambda: lists(RandomRecommender(19).fit(train, items).recommend(unscoped_pools(users, items), k))
+    got = draw()
+    assert got == draw()
+    for user in range(11, 15):
+        unseen = set(ITEMS) - {i for u, i, _ in TRAIN if u == user}
+        assert len(got[user]) == len(set(got[user])) == min(k, len(unseen))
+        assert set(got[user]) <= unseen
 
 
-def test_random_short_pool(spark, data):
+def test_random_gives_the_whole_of_a_short_pool(spark, data):
     train, _, items = data
-    got = lists(RandomRecommender(0).fit(train, items).recommend(pool_of(spark, 0, [2, 3]), 5))[0]
-    assert sorted(got) == [2, 3]
+    got = lists(RandomRecommender(3).fit(train, items).recommend(pool_of(spark, 12, [103, 104, 106, 107]), 9))
+    assert {u: sorted(x) for u, x in got.items()} == {12: [104, 106, 107]}
 
 
-def test_random_more_than_pool(spark, data):
-    train, users, items = data
-    got = lists(RandomRecommender(0).fit(train, items).recommend(unscoped_pools(users, items), 10))[0]
-    assert sorted(got) == [2, 3, 4]
-
-
-def test_models_refuse_use_before_fit(spark, data):
-    _, users, items = data
-    pools = unscoped_pools(users, items)
+@pytest.mark.parametrize("model", [PopularityRecommender, RandomRecommender])
+def test_models_need_training_data(spark, data, model):
     with pytest.raises(NotFittedError):
-        PopularityRecommender().recommend(pools, 5)
-    with pytest.raises(RuntimeError):
-        RandomRecommender().recommend(pools, 5)
+        model().recommend(unscoped_pools(*data[1:]), 2)
 
 
 class Spy:
@@ -99,22 +87,14 @@ class Spy:
         return pairs.withColumn("score", pairs["item_id"].cast("double"))
 
 
-def test_harness_serves_each_user_only_their_pool(spark):
-    empty = spark.createDataFrame([], "user_id long, item_id long, weight long")
+def test_any_model_scores_unseen_pool_items_only(spark, data):
+    train, users, items = data
     pools = Pools(
-        spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "user_id long, scope string"),
-        spark.createDataFrame([(10, "a"), (20, "a"), (30, "b"), (40, "b"), (50, "b"), (60, "c")],
-                              "item_id long, scope string"),
+        spark.createDataFrame([(11, "maths"), (11, "law"), (13, "law")], "user_id long, scope string"),
+        spark.createDataFrame([(101, "maths"), (104, "maths"), (105, "law"), (107, "law")], "item_id long, scope string"),
     )
     spy = Spy()
-    serve(spy, pools, empty, 3).collect()
-    got = sorted((r["user_id"], r["item_id"]) for r in spy.seen.collect())
-    assert got == [(0, 10), (0, 20), (1, 30), (1, 40), (1, 50), (2, 60)]
-
-
-def test_harness_without_pools_serves_every_item(spark, data):
-    _, users, items = data
-    empty = spark.createDataFrame([], "user_id long, item_id long, weight long")
-    spy = Spy()
-    serve(spy, unscoped_pools(users, items), empty, 3).collect()
-    assert spy.seen.count() == 15
+    assert lists(serve(spy, pools, train, 2)) == {11: [107, 105], 13: [107]}
+    assert sorted((r["user_id"], r["item_id"]) for r in spy.seen.collect()) == [(11, 104), (11, 105), (11, 107), (13, 107)]
+    serve(spy, unscoped_pools(users, items), train, 2).collect()
+    assert spy.seen.count() == 4 * 7 - len(TRAIN)

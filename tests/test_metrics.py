@@ -27,70 +27,48 @@ def metric(spark, name, recommended, relevant, k):
     return rows[0][name]
 
 
-@pytest.mark.parametrize("recommended,relevant,k,expected", [
-    ([1, 2, 3], [1, 2, 3], 3, 1.0),
-    ([1, 2, 99], [1, 2, 3], 3, 2 / 3),
-    ([7, 8, 9], [1, 2, 3], 3, 0.0),
-    ([1, 2, 99, 1, 2], [1, 2, 3], 2, 1.0),
-])
-def test_precision(spark, recommended, relevant, k, expected):
-    assert metric(spark, "precision", recommended, relevant, k) == pytest.approx(expected)
-
-
-def test_precision_rejects_zero_k(spark):
-    recs, rel, _ = frames(spark, {"u": [1, 2]}, {"u": [1]})
-    with pytest.raises(ValueError):
-        user_metrics(recs, rel, [0])
+# One list of six items against four relevant ones; hits at ranks 2, 3 and 6.
+SHOWN, WANTED = [50, 11, 12, 60, 70, 13], [11, 12, 13, 14]
+GAIN = {rank: 1 / math.log2(rank + 1) for rank in range(1, 7)}
 
 
-@pytest.mark.parametrize("recommended,relevant,k,expected", [
-    ([1, 2, 3], [1, 2, 3], 3, 1.0),
-    ([1, 2], [1, 2, 3], 2, 2 / 3),
-    ([1, 2, 3], [], 3, 0.0),
+@pytest.mark.parametrize("k,precision,recall,hit_rate,ndcg", [
+    (1, 0.0, 0.0, 0.0, 0.0),
+    (2, 1 / 2, 1 / 4, 1.0, GAIN[2] / (GAIN[1] + GAIN[2])),
+    (4, 2 / 4, 2 / 4, 1.0, (GAIN[2] + GAIN[3]) / (GAIN[1] + GAIN[2] + GAIN[3] + GAIN[4])),
+    (6, 3 / 6, 3 / 4, 1.0, (GAIN[2] + GAIN[3] + GAIN[6]) / (GAIN[1] + GAIN[2] + GAIN[3] + GAIN[4])),
 ])
-def test_recall(spark, recommended, relevant, k, expected):
-    assert metric(spark, "recall", recommended, relevant, k) == pytest.approx(expected)
+def test_all_metrics_as_the_list_grows(spark, k, precision, recall, hit_rate, ndcg):
+    recs, rel, users = frames(spark, {"ada": SHOWN}, {"ada": WANTED})
+    row = user_metrics(recs, rel, [k], users=users).first()
+    assert (row["precision"], row["recall"], row["hit_rate"], row["ndcg"]) == pytest.approx((precision, recall, hit_rate, ndcg))
 
 
-@pytest.mark.parametrize("recommended,relevant,expected", [
-    ([7, 8, 1], [1, 2, 3], 1.0),
-    ([7, 8, 9], [1, 2, 3], 0.0),
-])
-def test_hit_rate(spark, recommended, relevant, expected):
-    assert metric(spark, "hit_rate", recommended, relevant, 3) == pytest.approx(expected)
+def test_order_among_hits_does_not_matter(spark):
+    assert metric(spark, "ndcg", [14, 13, 11, 12], WANTED, 4) == pytest.approx(1.0)
 
 
-@pytest.mark.parametrize("recommended,relevant,expected", [
-    ([1, 2, 3], [1, 2, 3], 1.0),
-    ([1, 2, 3], [3, 2, 1], 1.0),
-    ([99, 1, 88], [1], 1 / math.log2(3)),
-    ([7, 8, 9], [1, 2, 3], 0.0),
-])
-def test_ndcg(spark, recommended, relevant, expected):
-    assert metric(spark, "ndcg", recommended, relevant, 3) == pytest.approx(expected)
-
-
-def test_ndcg_without_relevant_items_is_zero(spark):
-    assert metric(spark, "ndcg", [1, 2, 3], [], 3) == 0.0
+def test_no_relevant_items_score_zero(spark):
+    assert [metric(spark, name, SHOWN, [], 5) for name in ("recall", "ndcg")] == [0.0, 0.0]
 
 
-def test_evaluate_counts_users_by_ground_truth(spark):
-    recs, rel, _ = frames(spark, {"u1": [1, 2, 3], "u2": [4, 5, 6]}, {"u1": [1], "u2": [99]})
-    row = evaluate(user_metrics(recs, rel, [3]), [3]).collect()[0]
-    assert row["n_users"] == 2
-    assert row["hit_rate"] == pytest.approx(0.5)
-    assert row["precision"] == pytest.approx(1 / 6)
+def test_zero_k_is_refused(spark):
+    recs, rel, _ = frames(spark, {"ada": SHOWN}, {"ada": WANTED})
+    with pytest.raises(ValueError):
+        user_metrics(recs, rel, [0])
 
 
-def test_evaluate_without_evaluated_users_gives_zeros(spark):
-    recs, rel, _ = frames(spark, {"u1": [1, 2]}, {})
-    row = evaluate(user_metrics(recs, rel, [2]), [2]).collect()[0]
-    assert row["n_users"] == 0
-    assert (row["precision"], row["recall"], row["ndcg"], row["hit_rate"]) == (0.0, 0.0, 0.0, 0.0)
+def test_means_run_over_learners_with_relevant_items(spark):
+    """``cy`` has nothing relevant and doesn't count; ``di`` has no list and counts as zero."""
+    recs, rel, _ = frames(spark, {"ada": [11, 90, 12, 91], "bo": [92, 93, 94, 21], "cy": [95]}, {"ada": [11, 12], "bo": [21, 22], "di": [31]})
+    row = evaluate(user_metrics(recs, rel, [4]), [4]).collect()[0]
+    assert row["n_users"] == 3
+    assert row["precision"] == pytest.approx((2 / 4 + 1 / 4 + 0) / 3)
+    assert row["recall"] == pytest.approx((1 + 1 / 2 + 0) / 3)
+    assert row["hit_rate"] == pytest.approx(2 / 3)
 
 
-def test_user_without_recommendations_scores_zero_and_counts(spark):
-    recs, rel, _ = frames(spark, {"u1": [1]}, {"u1": [1], "u2": [5]})
-    row = evaluate(user_metrics(recs, rel, [1]), [1]).collect()[0]
-    assert row["n_users"] == 2
-    assert row["precision"] == pytest.approx(0.5)
+def test_no_evaluated_learners_give_zeros(spark):
+    recs, rel, _ = frames(spark, {"ada": SHOWN}, {})
+    row = evaluate(user_metrics(recs, rel, [6]), [6]).collect()[0]
+    assert tuple(row[c] for c in ("n_users", "precision", "recall", "ndcg", "hit_rate")) == (0, 0.0, 0.0, 0.0, 0.0)
