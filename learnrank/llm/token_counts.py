@@ -38,8 +38,8 @@ def _counter(vocabulary: Broadcast, whole: Broadcast):
                 merged = [[x for x in parts[1:] if x not in single] for parts in cut]
                 if len(rest) > MOST_PIECES:
                     rest.clear()
-                missing = [x for x in set().union(*merged) if x not in rest]
-                rest.update(zip(missing, map(len, encoder.merge([" " + x for x in missing])), strict=True))
+                missing = encoder.after_space(set().union(*merged).difference(rest))
+                rest.update({x: len(ids) // 4 for x, ids in missing.items()})
                 first = encoder.merge([parts[0] for parts in cut])
                 totals += [len(ids) + len(parts) - 1 - len(others) + sum(map(rest.__getitem__, others)) for ids, parts, others in zip(first, cut, merged, strict=True)]
             yield pd.Series(totals, dtype="int64")

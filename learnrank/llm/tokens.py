@@ -1,7 +1,8 @@
 """Fast exact encoding with a byte-pair vocabulary file, inside Spark tasks.
 
-The vocabulary's own library encodes every different piece of text once; repeated pieces
-come from a bounded table. A piece begins at a single space between two characters that
+Every different piece of text is encoded once; repeated pieces come from a bounded table. The
+vocabulary's own library encodes them, but for the bulk, pieces of printable Latin-1 characters,
+whose merges a faster library makes from the same file. A piece begins at a single space between two characters that
 aren't white space. No token of the supported vocabularies (those that split text before
 merging, white space apart or at the front of a word) crosses such a place, so the ids of
 the pieces, one after another, are those of the whole text.
@@ -10,11 +11,14 @@ the pieces, one after another, are those of the whole text.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
 
+import regex
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -42,6 +46,48 @@ def pieces(text: str) -> list[str]:
     return _SINGLE_SPACE.split(text) if _SPACES_TOGETHER.search(text) else text.split(" ")
 
 
+#: How a byte-level vocabulary that names no pattern of its own splits text before merging.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PLAIN = re.compile(r"(?:[\n!-;=-~\u00A1-\u00FF]|<(?!\|))*")
+_WORD_END = "\0"
+
+
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable ones themselves, others from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = iter(range(0x100, 0x200))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
+
+
+class _Merges:
+    """A vocabulary whose ids are the order of its merges: single bytes, then word ends, then merges."""
+
+    def __init__(self, vocabulary: str):
+        about = json.loads(vocabulary)
+        model, letters = about["model"], _byte_letters()
+        suffix, of_letter = model["end_of_word_suffix"] or "", {x: b for b, x in enumerate(letters)}
+        names = letters + ([x + suffix for x in letters] if suffix else [])
+        names += ["".join(x.split(" ") if isinstance(x, str) else x) for x in model["merges"]]
+        ids = [model["vocab"][name] for name in names]
+        first = len(names) - len(model["merges"])
+        if max(ids[:first]) != first - 1 or ids[first:] != sorted(ids[first:]):
+            raise ValueError("the vocabulary's ids don't follow the order of its merges")
+        plain = lambda name: (name.removesuffix(suffix), _WORD_END) if suffix and name.endswith(suffix) else (name, "")
+        ranks = {bytes(of_letter[x] for x in word) + end.encode(): k for k, (word, end) in zip(ids, map(plain, names), strict=True)}
+        splits = [x["pattern"]["Regex"] for x in about["pre_tokenizer"].get("pretokenizers", []) if x["type"] == "Split"]
+        pattern = splits[0] if splits else _PATTERN
+        lower = any(x["type"] == "Lowercase" for x in (about["normalizer"] or {}).get("normalizers", []))
+        self.words = regex.compile(pattern) if suffix else None
+        self.fold = str.lower if lower else str
+        self.ranks = tiktoken.Encoding("ranks", pat_str=r"[^\x00]+\x00" if suffix else pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        text = self.fold(text)
+        if self.words:
+            text = "".join([word + _WORD_END for word in self.words.findall(text)])
+        return array("I", self.ranks.encode_ordinary(text)).tobytes()
+
+
 class Encoder:
     """Token ids of texts as arrays of unsigned 32-bit numbers."""
 
@@ -52,12 +98,21 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merges = _Merges(vocabulary)
         self.known: dict[str, bytes] = {}
 
     def merge(self, texts: list[str]) -> list[list[int]]:
         """Ids by the library, without added special tokens."""
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def after_space(self, parts: set[str]) -> dict[str, bytes]:
+        """Ids of each piece with the space that it stood behind."""
+        others = [x for x in parts if not _PLAIN.fullmatch(x)]
+        found = dict(zip(others, (array("I", ids).tobytes() for ids in self.merge([" " + x for x in others])), strict=True))
+        encode = self.merges.encode
+        found.update({x: encode(" " + x) for x in parts.difference(others)})
+        return found
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text; none for a null text."""
         for group in _groups(texts):
@@ -67,8 +122,7 @@ class Encoder:
                 needed.update(parts[1:])
             if len(self.known) > MOST_PIECES:
                 self.known.clear()
-            missing = [x for x in needed if x not in self.known]
-            self.known.update(zip(missing, (array("I", ids).tobytes() for ids in self.merge([" " + x for x in missing])), strict=True))
+            self.known.update(self.after_space(needed.difference(self.known)))
             first = self.merge([parts[0] for parts in cut])
             for ids, parts in zip(first, cut, strict=True):
                 yield array("I", ids).tobytes() + b"".join(map(self.known.__getitem__, parts[1:]))

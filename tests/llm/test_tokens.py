@@ -20,12 +20,22 @@ def odd_texts():
     return ["".join(rnd.choice(parts) for _ in range(rnd.randint(0, 14))) for _ in range(3000)]
 
 
+def latin_texts():
+    """Made-up words of every printable Latin-1 character, alone, doubled and mixed."""
+    rnd = random.Random(6)
+    letters = [chr(k) for k in [*range(0x21, 0x7F), *range(0xA1, 0x100)]]
+    words = [x * n for x in letters for n in (1, 2, 3)] + [x + y for x in letters for y in "a1.'\n"]
+    common = "etaoinshrdlu.,'é\nTS"
+    words += ["".join(rnd.choice(common if rnd.random() < 0.9 else letters) for _ in range(rnd.randint(1, 12))) for _ in range(60_000)]
+    return [" ".join(["x", *words[k : k + 50]]) for k in range(0, len(words), 50)]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_encode_like_whole_texts(name):
     path = vocabulary_path(name)
     whole = Tokenizer.from_file(path)
     encoder = Encoder(open(path, encoding="utf-8").read())
-    texts = odd_texts() + [t or "" for _, t in sample_texts()]
+    texts = odd_texts() + latin_texts() + [t or "" for _, t in sample_texts()]
     expected = [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == expected
 
