@@ -78,11 +78,12 @@ class _Merges:
         pattern = splits[0] if splits else _PATTERN
         lower = any(x["type"] == "Lowercase" for x in (about["normalizer"] or {}).get("normalizers", []))
         self.words = regex.compile(pattern) if suffix else None
-        self.fold = str.lower if lower else str
+        self.lower = lower
         self.ranks = tiktoken.Encoding("ranks", pat_str=r"[^\x00]+\x00" if suffix else pattern, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        text = self.fold(text)
+        if self.lower:
+            text = text.lower()
         if self.words:
             text = "".join([word + _WORD_END for word in self.words.findall(text)])
         return array("I", self.ranks.encode_ordinary(text)).tobytes()
@@ -105,6 +106,16 @@ class Encoder:
         """Ids by the library, without added special tokens."""
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _folded(self, text: str) -> str:
+        """Fold case early where the vocabulary does so anyway: then more pieces are known."""
+        if self.merges.lower and "<|" not in text:
+            try:
+                text.encode("latin-1")
+            except UnicodeEncodeError:
+                return text
+            return text.lower()
+        return text
+
     def after_space(self, parts: set[str]) -> dict[str, bytes]:
         """Ids of each piece with the space that it stood behind."""
         others = [x for x in parts if not _PLAIN.fullmatch(x)]
@@ -116,7 +127,7 @@ class Encoder:
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text; none for a null text."""
         for group in _groups(texts):
-            cut = [pieces(text) for text in group]
+            cut = [pieces(self._folded(text)) for text in group]
             needed = set()
             for parts in cut:
                 needed.update(parts[1:])
