@@ -144,6 +144,12 @@ def random_topk_job(spark: SparkSession, folder: str, k: int = 10, seed: int = 0
     return model_recommendations(split, "Random", check_k(k), scoped, seed)
 
 
+def unscoped_random_topk_job(spark: SparkSession, folder: str, k: int = 10, seed: int = 0,
+                             test_fraction: float = 0.2) -> DataFrame:
+    """Seeded uniform sample over every log item, ignoring enrolment: ``user_id, rank, item_id``."""
+    return random_topk_job(spark, folder, k, seed, test_fraction, scoped=False)
+
+
 def item_popularity_job(spark: SparkSession, folder: str, test_fraction: float = 0.2) -> DataFrame:
     """The fitted Popularity model: ``item_id, score`` for every item of the log."""
     split = split_from_folder(spark, folder, test_fraction)
@@ -218,7 +224,6 @@ def ranking_evaluation_job(spark: SparkSession, folder: str, k: int = 10,
 
 
 
-
 def _split_builder(tables: Tables):
     log = interaction_log(tables.student_vle)
 
