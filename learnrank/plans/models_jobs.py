@@ -229,16 +229,12 @@ def outcome_precision_per_user(recs: DataFrame, relevant: DataFrame, outcome: Da
     evaluated = rel.select(*keys).distinct()
     hit_rows = recs.where(F.col("rank") <= F.lit(k)).select(*keys, "item_id").join(rel, keys + ["item_id"], "left_semi")
     weights = outcome.select(*((by or []) + ["item_id"]), (F.col("mean_score") / F.lit(100.0)).alias("_w"))
-    weighted = join_item_weights(hit_rows, weights, by).groupBy(*keys).agg(
+    weighted = join_catalogue(hit_rows, weights, (by or []) + ["item_id"], "left", spread_by=["user_id"]).groupBy(*keys).agg(
         F.sum(F.coalesce("_w", F.lit(0.0))).alias("_s"))
     return evaluated.join(weighted, keys, "left").select(
         *keys, (F.coalesce("_s", F.lit(0.0)) / F.lit(float(k))).alias("op"))
 
 
-def join_item_weights(rows: DataFrame, weights: DataFrame, by: list[str] | None) -> DataFrame:
-    return rows.join(weights, (by or []) + ["item_id"], "left")
-
-
 def outcome_precision_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Precision weighted by how well each recommended item's training learners scored."""
     k = check_k(k)
