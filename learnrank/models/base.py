@@ -30,11 +30,13 @@ class NotFittedError(RuntimeError):
     """Raised when a model is used before ``fit``."""
 
 
-def serve(model: ScoringModel, pools: Pools, train: DataFrame, k: int) -> DataFrame:
-    """Top-k of ``model``'s scores over each user's unseen pool items.
+def serve(model: ScoringModel, pools: Pools, train: DataFrame, k: int,
+          exclude_seen: bool = True) -> DataFrame:
+    """Top-k of ``model``'s scores over each user's pool: ``user_id, rank, item_id, score``.
 
-    Returns ``user_id, rank, item_id, score``. The model sees only unseen pool pairs.
+    Items that the user has a training cell on are left out before the model scores
+    the pool, unless ``exclude_seen`` is false.
     """
-    unseen = remove_seen(pools.pairs(), train)
-    scored = model.score(unseen).select("user_id", "item_id", "score")
+    pairs = remove_seen(pools.pairs(), train) if exclude_seen else pools.pairs()
+    scored = model.score(pairs).select("user_id", "item_id", "score")
     return top_k(scored, k).select("user_id", "rank", "item_id", "score")

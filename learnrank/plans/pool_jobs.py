@@ -69,15 +69,10 @@ SELECT DISTINCT us.user_id, cat.item_id FROM us JOIN cat USING (scope)
 """
 
 
-def unseen_candidates_job(spark: SparkSession, folder: str, scoped: bool = True,
-                          test_fraction: float = 0.2) -> DataFrame:
-    """Pool pairs without the user's training items: ``user_id, item_id``.
-
-    The unscoped variant is every log item for every log user, which grows as
-    users times items; it is provided for small diagnostics.
-    """
+def unseen_candidates_job(spark: SparkSession, folder: str, test_fraction: float = 0.2) -> DataFrame:
+    """Course-scoped pool pairs without the user's training items: ``user_id, item_id``."""
     split = split_from_folder(spark, folder, test_fraction)
-    return cand.remove_seen(split.pools_for(scoped).pairs(), split.train)
+    return cand.remove_seen(split.pools.pairs(), split.train)
 
 
 UNSEEN_CANDIDATES_SQL = f"""

@@ -56,40 +56,34 @@ def log_quality_report(student_vle: DataFrame, vle: DataFrame,
     Checks: rows, null_day, zero_clicks, repeated_rows, unknown_site,
     unregistered_user, outside_registration, repeated_registrations.
     """
-    def one(check: str, n) -> DataFrame:
-        return n.select(F.lit(check).alias("check"), F.col("n").cast("long").alias("n"))
+    def checks(row: DataFrame) -> DataFrame:
+        return row.unpivot([], row.columns, "check", "n")
+
+    def times(condition) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("times"))), F.lit(0))
+
+    def repeated() -> F.Column:
+        return F.coalesce(F.sum(F.col("times") - 1), F.lit(0))
+
+    copies = student_vle.groupBy(*student_vle.columns).agg(F.count(F.lit(1)).alias("times"))
+    rows = copies.agg(
+        times(F.lit(True)).alias("rows"), times(F.col("date").isNull()).alias("null_day"),
+        times(F.col("sum_click") == 0).alias("zero_clicks"), repeated().alias("repeated_rows"))
 
-    basic = student_vle.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("date").isNull()).alias("null_day"),
-        F.count_if(F.col("sum_click") == 0).alias("zero_clicks"),
-    )
-    distinct_rows = student_vle.distinct().agg(F.count(F.lit(1)).alias("d"))
     sites = vle.select(F.col("id_site").alias("item_id"), scope_key().alias("scope"))
-    log = student_vle.select(F.col("id_student").alias("user_id"), F.col("id_site").alias("item_id"))
-    unknown = join_catalogue(log, sites.select("item_id"), ["item_id"], "left_anti",
-                             spread_by=["user_id"]).agg(F.count(F.lit(1)).alias("n"))
-    registered_users = student_registration.select(F.col("id_student").alias("user_id")).distinct()
-    unregistered = log.select("user_id").distinct().join(registered_users, "user_id", "left_anti") \
-        .agg(F.count(F.lit(1)).alias("n"))
-    known = join_catalogue(log, sites, ["item_id"], spread_by=["user_id"])
-    outside = known.join(registered_scopes(student_registration), ["user_id", "scope"], "left_anti") \
-        .agg(F.count(F.lit(1)).alias("n"))
-    reg_rows = student_registration.agg(F.count(F.lit(1)).alias("n"))
-    reg_distinct = student_registration.distinct().agg(F.count(F.lit(1)).alias("n"))
-    parts = [
-        one("rows", basic.select(F.col("rows").alias("n"))),
-        one("null_day", basic.select(F.col("null_day").alias("n"))),
-        one("zero_clicks", basic.select(F.col("zero_clicks").alias("n"))),
-        one("repeated_rows", basic.select(F.col("rows").alias("n")).unionByName(
-            distinct_rows.select((-F.col("d")).alias("n"))).agg(F.sum("n").alias("n"))),
-        one("unknown_site", unknown),
-        one("unregistered_user", unregistered),
-        one("outside_registration", outside),
-        one("repeated_registrations", reg_rows.unionByName(
-            reg_distinct.select((-F.col("n")).alias("n"))).agg(F.sum("n").alias("n"))),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    pairs = student_vle.groupBy(F.col("id_student").alias("user_id"), F.col("id_site").alias("item_id")).agg(
+        F.count(F.lit(1)).alias("times"))
+    placed = join_catalogue(pairs, sites, ["item_id"], "left", spread_by=["user_id"]).join(
+        registered_scopes(student_registration).withColumn("registered", F.lit(True)), ["user_id", "scope"], "left")
+    places = placed.agg(
+        times(F.col("scope").isNull()).alias("unknown_site"),
+        times(F.col("scope").isNotNull() & F.col("registered").isNull()).alias("outside_registration"))
+
+    unregistered = student_vle.select("id_student").distinct().join(student_registration, "id_student", "left_anti").agg(
+        F.count(F.lit(1)).alias("unregistered_user"))
+    registrations = student_registration.groupBy(*student_registration.columns).agg(F.count(F.lit(1)).alias("times")).agg(
+        repeated().alias("repeated_registrations"))
+    return reduce(DataFrame.unionByName, [checks(r) for r in (rows, places, unregistered, registrations)])
 
 
 def log_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,16 +4,18 @@ The log arrives as Parquet files in a folder; each trigger reads a bounded numbe
 new files. Running totals live in Spark's checkpointed state store, so a stopped
 query resumes from its checkpoint without losing or re-counting a row. Every
 micro-batch emits the keys whose totals changed; ``foreachBatch`` writes them to the
-output table under the batch id, overwriting that batch's folder, so a replayed
-batch replaces its own rows instead of adding to them. The current table is the
-latest row of every key.
+output folder under the batch id, overwriting that batch's folder, so a replayed
+batch replaces its own rows instead of adding to them. After each run the changes
+since the last merge are merged into a new table with one row per key, so that a
+reader never goes through old batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnrank.sources.schemas import SCHEMAS
@@ -62,7 +64,7 @@ def learner_engagement(stream: DataFrame) -> DataFrame:
 def upsert_by_batch(output_dir: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that stores each batch's changed rows under its batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch={int(batch_id)}")
+        batch.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/changes/batch={int(batch_id)}")
     return write
 
 
@@ -80,18 +82,44 @@ def run_to_end(aggregate: DataFrame, output_dir: str, checkpoint_dir: str) -> No
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def current_table(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
-    """The latest row of every key in an output table written by ``upsert_by_batch``."""
-    rows = spark.read.parquet(output_dir)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch")
+def last_merge(spark: SparkSession, output_dir: str) -> int:
+    """The last batch that a complete merge holds, -1 before the first merge."""
+    try:
+        merges = spark.read.schema("batch long").parquet(f"{output_dir.rstrip('/')}/merges")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1
+    return merges.agg(F.max("batch")).first()[0]
+
+
+def merge_changes(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
+    """Merge the batches since the last merge into the table and return it, one row per key.
+
+    A merge counts only once its batch id is noted, which happens last: one that was cut short is
+    done again from the same rows.
+    """
+    root = output_dir.rstrip("/")
+    merged = last_merge(spark, root)
+    changes = spark.read.parquet(f"{root}/changes").where(F.col("batch") > merged)
+    newest = changes.agg(F.max("batch")).first()[0]
+    if newest is not None:
+        if merged >= 0:
+            table = spark.read.parquet(f"{root}/merged-{merged}").withColumn("batch", F.lit(merged))
+            changes = changes.unionByName(table)
+        values = F.struct("batch", *[c for c in changes.columns if c not in (*keys, "batch")])
+        latest = changes.groupBy(*keys).agg(F.max_by(values, "batch").alias("last")).select(*keys, "last.*").drop("batch")
+        latest.write.mode("overwrite").parquet(f"{root}/merged-{newest}")
+        spark.range(1).select(F.lit(newest).cast("long").alias("batch")).write.mode("append").parquet(f"{root}/merges")
+        merged = newest
+    return spark.read.parquet(f"{root}/merged-{merged}")
 
 
 def daily_clicks_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                         files_per_batch: int = 1) -> DataFrame:
     """Bring the per-day totals up to date with the files in ``source_dir`` and return them."""
     run_to_end(daily_click_totals(click_stream(spark, source_dir, files_per_batch)), output_dir, checkpoint_dir)
-    return current_table(spark, output_dir, ["day"]).select("day", "clicks")
+    return merge_changes(spark, output_dir, ["day"]).select("day", "clicks")
 
 
 def item_popularity_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
@@ -99,12 +127,12 @@ def item_popularity_stream(spark: SparkSession, source_dir: str, output_dir: str
     """Bring the per-item training click totals up to date and return them."""
     run_to_end(item_click_totals(click_stream(spark, source_dir, files_per_batch), cutoff), output_dir,
                checkpoint_dir)
-    return current_table(spark, output_dir, ["item_id"]).select("item_id", "score")
+    return merge_changes(spark, output_dir, ["item_id"]).select("item_id", "score")
 
 
 def user_engagement_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                            files_per_batch: int = 1) -> DataFrame:
     """Bring the per-learner engagement summaries up to date and return them."""
     run_to_end(learner_engagement(click_stream(spark, source_dir, files_per_batch)), output_dir, checkpoint_dir)
-    return current_table(spark, output_dir, ["user_id"]).select(
+    return merge_changes(spark, output_dir, ["user_id"]).select(
         "user_id", "n_rows", "total_clicks", "n_items", "first_day", "last_day")

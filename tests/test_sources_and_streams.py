@@ -87,10 +87,12 @@ def test_streams_resume_without_loss_or_double_counting(spark, scratch_dir):
     ]
     source, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
     uout, uck = os.path.join(scratch_dir, "uout"), os.path.join(scratch_dir, "uck")
+    iout, ick = os.path.join(scratch_dir, "iout"), os.path.join(scratch_dir, "ick")
     for n, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
         daily = clicks.daily_clicks_stream(spark, source, out, ck)
         users = clicks.user_engagement_stream(spark, source, uout, uck)
+        items = clicks.item_popularity_stream(spark, source, iout, ick, cutoff=1)
     everything = [r for b in batches for r in b]
     expected_daily = {}
     for r in everything:
@@ -99,3 +101,20 @@ def test_streams_resume_without_loss_or_double_counting(spark, scratch_dir):
     assert {r["day"]: r["clicks"] for r in daily.collect()} == expected_daily
     u1 = [r for r in users.collect() if r["user_id"] == 1][0]
     assert (u1["n_rows"], u1["total_clicks"], u1["n_items"], u1["first_day"], u1["last_day"]) == (3, 14, 3, 1, 2)
+    assert sorted(map(tuple, items.collect())) == [(10, 6), (11, 1), (12, 0)]
+    # Nothing new has arrived: the merged table stays as it is.
+    again = clicks.item_popularity_stream(spark, source, iout, ick, cutoff=1)
+    assert sorted(map(tuple, again.collect())) == [(10, 6), (11, 1), (12, 0)]
+
+
+def test_merge_reads_only_new_batches_and_can_be_repeated(spark, scratch_dir):
+    # Made-up running totals of two keys.
+    write = clicks.upsert_by_batch(scratch_dir)
+    write(spark.createDataFrame([(1, 5), (2, 7)], "day int, clicks long"), 0)
+    clicks.merge_changes(spark, scratch_dir, ["day"])
+    # Rows that a merge already holds are not looked at again.
+    write(spark.createDataFrame([(1, 99)], "day int, clicks long"), 0)
+    write(spark.createDataFrame([(2, 8)], "day int, clicks long"), 1)
+    for _ in range(2):
+        table = clicks.merge_changes(spark, scratch_dir, ["day"])
+        assert sorted(map(tuple, table.collect())) == [(1, 5), (2, 8)]
