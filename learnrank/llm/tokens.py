@@ -17,6 +17,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import regex
 import tiktoken
 from pyspark import Broadcast
@@ -48,8 +49,10 @@ def pieces(text: str) -> list[str]:
 
 #: How a byte-level vocabulary that names no pattern of its own splits text before merging.
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_PLAIN = re.compile(r"(?:[\n!-;=-~\u00A1-\u00FF]|<(?!\|))*")
+_PLAIN = re.compile(r"(?:[\n!-;=-~\u00A1-\u00FF]|<(?!\|))+(?<!\n)")
 _WORD_END = "\0"
+#: Stands, between spaces, behind each of several pieces encoded together; no plain piece holds it.
+_PIECE_END = "\1"
 
 
 def _byte_letters() -> list[str]:
@@ -81,12 +84,24 @@ class _Merges:
         self.lower = lower
         self.ranks = tiktoken.Encoding("ranks", pat_str=r"[^\x00]+\x00" if suffix else pattern, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> bytes:
+        self.piece_end = self._ids(f" {_PIECE_END}")
+
+    def _ids(self, text: str) -> np.ndarray:
         if self.lower:
             text = text.lower()
         if self.words:
-            text = "".join([word + _WORD_END for word in self.words.findall(text)])
-        return array("I", self.ranks.encode_ordinary(text)).tobytes()
+            text = _WORD_END.join(self.words.findall(text)) + _WORD_END
+        return self.ranks.encode_to_numpy(text, disallowed_special=())
+
+    def after_space(self, parts: list[str]) -> list[bytes]:
+        """Ids of each plain piece with the space that it stood behind."""
+        if not parts:
+            return []
+        ids = self._ids(" " + f" {_PIECE_END} ".join(parts) + f" {_PIECE_END}").astype("<u4", copy=False)
+        ends = np.flatnonzero(ids == self.piece_end[-1]) + 1
+        first, last = [0, *(4 * ends[:-1]).tolist()], (4 * (ends - len(self.piece_end))).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(first, last, strict=True)]
 
 
 class Encoder:
@@ -120,8 +135,8 @@ class Encoder:
         """Ids of each piece with the space that it stood behind."""
         others = [x for x in parts if not _PLAIN.fullmatch(x)]
         found = dict(zip(others, (array("I", ids).tobytes() for ids in self.merge([" " + x for x in others])), strict=True))
-        encode = self.merges.encode
-        found.update({x: encode(" " + x) for x in parts.difference(others)})
+        plain = list(parts.difference(others))
+        found.update(zip(plain, self.merges.after_space(plain), strict=True))
         return found
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
