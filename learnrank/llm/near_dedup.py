@@ -1,11 +1,13 @@
 """Near-duplicate documents by an LSH forest of MinHash signatures.
 
 A document is its set of word shingles. Equal sets form one class, and each class has one
-MinHash signature. The forest keeps several orders of the signature values. In an order,
-the documents with the longest common prefixes stand together; a region is a run with a
-common prefix, as short as the region's size allows, so sparse regions are searched wide
-and dense ones deep. Regions only propose candidates: links are confirmed on the full
-shingle sets, and connected documents form one group.
+MinHash signature. The forest keeps several orders of the signature values; documents with
+a common prefix in an order share a region. Regions only propose candidates: links are
+confirmed on the full shingle sets, and connected documents form one group.
+
+A region that is too large for one task is compared in two steps. First its documents are
+dealt into chunks, which joins nearly all copies of one text. Then every document outside the
+region's largest group meets all others of the region, so no pair of a region is left out.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnrank.llm.components import component_roots
@@ -23,9 +25,9 @@ from learnrank.llm.store import stored
 from learnrank.llm.words import mix, slices, split_words, window_hashes, window_index
 from learnrank.sources.tables import read_raw
 
-#: Orders of the forest, signature values from one order's start to the next, and prefix depths.
-ORDERS, STRIDE, LEAST_DEPTH, MOST_DEPTH = 16, 4, 3, 16
-#: Shingles of all documents in one region; larger regions are searched one value deeper.
+#: Orders of the forest, signature values from one order's start to the next, and length of a common prefix.
+ORDERS, STRIDE, DEPTH = 16, 4, 3
+#: Shingles of all documents that one task compares at a time; larger regions are compared in parts.
 REGION_SHINGLES = 4_000_000
 
 _N_VALUES = ORDERS * STRIDE
@@ -81,29 +83,45 @@ def _sketch(size: int):
 
 
 def _regions(classes: DataFrame) -> DataFrame:
-    """Documents of each region of the forest: ``doc_id``, the region's smallest id ``leader``, and ``chunk``."""
+    """Documents of each region of the forest: the region's smallest id ``leader``, ``doc_id`` and ``n_shingles``.
+
+    Regions of several orders with the same leader count as one.
+    """
     twice = F.concat("signature", "signature")
     rows = classes.select("doc_id", "n_shingles", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("place"))
-    found = []
-    for depth in range(LEAST_DEPTH, MOST_DEPTH + 1):
-        prefix = F.xxhash64("place", F.slice(twice, F.col("place") * STRIDE + 1, depth))
-        keyed = rows.select("doc_id", "n_shingles", "place", prefix.alias("prefix"))
-        regions = keyed.groupBy("prefix").agg(F.min("doc_id").alias("leader"), F.sum("n_shingles").alias("size"), F.count("*").alias("n")).where("n > 1")
-        members = stored(keyed.join(regions.drop("n"), "prefix"), "regions")
-        if depth == MOST_DEPTH:
-            chunks = F.ceil(F.col("size") / REGION_SHINGLES)
-            spread = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0).cast("long"), chunks - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), chunks)))
-            found.append(members.select("doc_id", "leader", F.explode(spread).alias("chunk")))
-            break
-        found.append(members.where(F.col("size") <= REGION_SHINGLES).select("doc_id", "leader", F.lit(0).cast("long").alias("chunk")))
-        dense = members.where(F.col("size") > REGION_SHINGLES)
-        if dense.isEmpty():
-            break
-        rows = dense.select("doc_id", "n_shingles", "place").join(classes.select("doc_id", "signature"), "doc_id")
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out.distinct()
+    keyed = rows.select("doc_id", "n_shingles", F.xxhash64("place", F.slice(twice, F.col("place") * STRIDE + 1, DEPTH)).alias("prefix"))
+    regions = keyed.groupBy("prefix").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    return keyed.join(regions.drop("n"), "prefix").select("leader", "doc_id", "n_shingles").distinct()
+
+
+def _share(salt: int, parts: Column) -> Column:
+    """A document's part, from 0."""
+    return F.pmod(F.xxhash64(F.lit(salt), "doc_id"), parts)
+
+
+def _first_chunks(regions: DataFrame, dense: DataFrame) -> DataFrame:
+    """Whole regions, and dense ones dealt into chunks twice, so that groups of different chunks meet."""
+    chunks = F.ceil(F.col("size") / REGION_SHINGLES)
+    dealt = F.when(F.col("size").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.array(_share(0, chunks), chunks + _share(1, chunks)))
+    return regions.join(F.broadcast(dense), "leader", "left").select("leader", "doc_id", F.explode(dealt).alias("chunk"))
+
+
+def _other_chunks(regions: DataFrame, dense: DataFrame, roots: DataFrame) -> DataFrame:
+    """Chunks in which each document outside a dense region's largest group meets every document of the region.
+
+    They form a grid: columns hold the whole region, rows what is outside the largest group.
+    """
+    members = regions.join(F.broadcast(dense), "leader").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = stored(members.withColumn("root", F.coalesce("root", "doc_id")), "dense-members")
+    groups = members.groupBy("leader", "root").agg(F.sum("n_shingles").alias("held"))
+    largest = groups.groupBy("leader").agg(F.max(F.struct("held", "root")).alias("largest"))
+    half = REGION_SHINGLES / 2
+    columns, rows = F.ceil(F.col("size") / half), F.ceil((F.col("size") - F.col("largest.held")) / half)
+    numbers = lambda count: F.sequence(F.lit(0).cast("long"), count - 1)
+    down = F.transform(numbers(rows), lambda row: row * columns + _share(2, columns))
+    across = F.transform(numbers(columns), lambda column: _share(3, rows) * columns + column)
+    cells = F.when(F.col("root") == F.col("largest.root"), down).otherwise(F.array_union(down, across))
+    return members.join(F.broadcast(largest), "leader").where("size > largest.held").select("leader", "doc_id", F.explode(cells).alias("chunk"))
 
 
 class _Postings:
@@ -162,7 +180,7 @@ def _confirm(size: int, percent: int):
 
         def links():
             found = list(link_sets(ids, sets, percent)) if len(ids) > 1 else []
-            return pa.record_batch({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+            return pa.record_batch({"node": pa.array([x for x, _ in found], pa.int64()), "root": pa.array([y for _, y in found], pa.int64())})
 
         for batch in batches:
             for part in slices(batch, "text"):
@@ -191,16 +209,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sketches = stored(texts.mapInArrow(_sketch(shingle_words), "doc_id long, n_shingles long, set_digest binary, signature array<int>"), "sketches")
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = stored(usable.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "classes")
-    regions = stored(_regions(classes), "candidates")
-    # Candidates grow with the documents: the merge hint keeps them from being broadcast while they are few.
-    confirmed = (
-        regions.hint("merge").join(texts, "doc_id")
-        .select("leader", "chunk", "doc_id", "text")
-        .repartition("leader", "chunk")
-        .sortWithinPartitions("leader", "chunk")
-        .mapInArrow(_confirm(shingle_words, percent), "a long, b long")
-    )
-    roots = component_roots(confirmed)
+    regions = stored(_regions(classes), "regions")
+    dense = stored(regions.groupBy("leader").agg(F.sum("n_shingles").alias("size")).where(F.col("size") > REGION_SHINGLES), "dense-regions")
+
+    def links(chunks: DataFrame) -> DataFrame:
+        # Candidates grow with the documents: the merge hint keeps them from being broadcast while they are few.
+        return (
+            chunks.hint("merge").join(texts, "doc_id")
+            .select("leader", "chunk", "doc_id", "text")
+            .repartition("leader", "chunk")
+            .sortWithinPartitions("leader", "chunk")
+            .mapInArrow(_confirm(shingle_words, percent), "node long, root long")
+        )
+
+    if dense.isEmpty():
+        roots = component_roots(links(regions.select("leader", "doc_id", F.lit(0).cast("long").alias("chunk"))))
+    else:
+        roots = component_roots(links(_first_chunks(regions, dense)))
+        roots = component_roots(roots.unionByName(links(_other_chunks(regions, dense, roots))))
     groups = classes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("set_digest", F.coalesce("root", "doc_id").alias("root"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
     return (

@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
+
 from learnrank.llm import near_dedup
 from learnrank.llm.components import component_roots
 from tests.llm.samples import sample_texts, words
@@ -42,15 +44,13 @@ def test_equals_all_pairs(spark):
     assert got == brute_force(rows, 4)
 
 
-def test_regions_that_must_be_searched_deeper(spark, monkeypatch):
-    """Deep prefixes may miss a pair that barely counts, but they link nothing else and find copies."""
-    monkeypatch.setattr(near_dedup, "REGION_SHINGLES", 300)
+@pytest.mark.parametrize("limit", [300, 3000])
+def test_dense_regions_equal_all_pairs(spark, monkeypatch, limit):
+    """Regions too large for one task lose no pair, whether or not one text's copies fill them."""
+    monkeypatch.setattr(near_dedup, "REGION_SHINGLES", limit)
     rows = sample_texts(seed=4)
-    truth = brute_force(rows, 4)
-    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4).collect()}
-    assert all(truth[root][1] == truth[doc_id][1] for doc_id, root in got.items())
-    dropped = [d for d, (_, _, kept) in truth.items() if not kept]
-    assert sum(got[d] != d for d in dropped) >= 0.8 * len(dropped)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4).collect()}
+    assert got == brute_force(rows, 4)
 
 
 def test_null_ids_and_empty_input(spark):
