@@ -53,6 +53,21 @@ def test_dense_regions_equal_all_pairs(spark, monkeypatch, limit):
     assert got == brute_force(rows, 4)
 
 
+def test_alike_documents_of_different_chunks_stay_linked(spark, monkeypatch):
+    """Pairs of texts that are all close to one another, but close enough for a link only within a pair."""
+    monkeypatch.setattr(near_dedup, "REGION_SHINGLES", 1000)
+    rows = []
+    for pair in range(20):
+        text = [f"w{k}" for k in range(400)]
+        text[20 * pair + 4] = f"pair{pair}"
+        rows.append((2 * pair, " ".join(text)))
+        text[20 * pair + 14] = "edited"
+        rows.append((2 * pair + 1, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_dedup.near_duplicate_groups(docs, shingle_words=4, percent=97).collect()
+    assert {r.doc_id: r.component_id for r in got} == {d: d - d % 2 for d, _ in rows}
+
+
 def test_null_ids_and_empty_input(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (3, "A b c d e f"), (3, "A b c d e f")], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_dedup.near_duplicate_groups(docs).collect())
