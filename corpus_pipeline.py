@@ -42,13 +42,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources, up to twice, for a flatter mixture; every document stays."""
-    return mix_sources(docs, max_repeats=2.0).select(*docs.columns)
+    """Repeat documents of small sources, up to twice, for a flatter mixture; every document stays.
+
+    ``mix_position`` is added: the place of each occurrence in the mixture.
+    """
+    return mix_sources(docs, max_repeats=2.0).select(*[c for c in docs.columns if c != "mix_position"], "mix_position")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack all tokens into windows of 2048 that keep the mixture."""
-    return pack_documents(docs, vocabulary_path("byte_bpe_50k.json"))
+    """Pack all tokens into windows of 2048 that keep the mixture, in the order of ``mix_position``."""
+    # Positions are spread evenly over [0, 1), so equal ranges need no sampling. Files don't keep an order between them.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = docs.repartitionById(parts, F.floor(F.col("mix_position") * parts).cast("int")).sortWithinPartitions("mix_position")
+    return pack_documents(ordered, vocabulary_path("byte_bpe_50k.json"))
 
 
 STAGES = [
