@@ -9,6 +9,8 @@ a window at a partition's border is filled like any other.
 
 from __future__ import annotations
 
+import math
+import zlib
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
@@ -16,7 +18,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnrank.llm.store import stored
@@ -27,6 +29,9 @@ from learnrank.sources.tables import read_raw
 #: Token id that ends every document.
 END_ID = 1
 
+#: A queue is put in order in parts: at least so many, and of about so many documents at most.
+LEAST_PARTS, PART_DOCUMENTS = 256, 500_000
+
 #: Most rows of queue offsets (about 40 bytes each) that are broadcast; more are joined by a shuffle.
 MOST_BROADCAST_ROWS = 500_000
 
@@ -80,21 +85,29 @@ def schedule(turns: Mapping[str, int], targets: Mapping[str, int] | None = None)
     return phases
 
 
+_ENCODED = "doc_id long, source string, position double, block int, row long, in_block long, doc_tokens long, check long, ids binary"
+
+
 def _encode(vocabulary):
+    """Token ids of each document; ``block`` and ``row`` say where it was found."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, block, before = encoder_of(vocabulary), TaskContext.get().partitionId(), defaultdict(int)
+        encoder, block, before, row = encoder_of(vocabulary), TaskContext.get().partitionId(), defaultdict(int), 0
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             for part in slices(batch, "text"):
-                ids = [x + end for x in encoder.encode(part.column(2).to_pylist())]
+                ids = [x + end for x in encoder.encode(part.column(3).to_pylist())]
                 starts = []
                 for source, x in zip(part.column(1).to_pylist(), ids, strict=True):
                     starts.append(before[source])
                     before[source] += len(x) // 4
                 yield pa.record_batch({
-                    "doc_id": part.column(0), "source": part.column(1), "block": pa.array([block] * len(ids), pa.int32()),
-                    "in_block": pa.array(starts, pa.int64()), "doc_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "ids": pa.array(ids, pa.binary()),
+                    "doc_id": part.column(0), "source": part.column(1), "position": part.column(2),
+                    "block": pa.array([block] * len(ids), pa.int32()), "row": pa.array(range(row, row + len(ids)), pa.int64()),
+                    "in_block": pa.array(starts, pa.int64()), "doc_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
+                    "check": pa.array(map(zlib.crc32, ids), pa.int64()), "ids": pa.array(ids, pa.binary()),
                 })
+                row += len(ids)
 
     return encode
 
@@ -150,11 +163,38 @@ def _batch(names: list[str], rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(x, pa.binary() if name == "ids" else pa.int64()) for name, x in zip(names, columns, strict=True)], names=names)
 
 
-def pack_documents(docs: DataFrame, vocabulary_file: str, window: int = 2048, turn: int = 256, targets: Mapping[str, int] | None = None) -> DataFrame:
+def _as_found(encoded: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add ``begin``, each document's place in its queue; a queue goes block by block."""
+    offsets = blocks.selectExpr("source", "block", "sum(n) OVER (PARTITION BY source ORDER BY block) - n AS before")
+    if blocks.count() <= MOST_BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
+    return encoded.join(offsets, ["source", "block"]).withColumn("begin", F.col("before") + F.col("in_block"))
+
+
+def _by_position(encoded: DataFrame) -> DataFrame:
+    """Add ``begin``; queues go by ``position``, then document id, however the rows were found.
+
+    Only a few numbers of each document are put in order, in parts of its queue.
+    """
+    numbers = encoded.select("block", "row", "source", "position", "doc_id", "doc_tokens", "check")
+    parts = max(LEAST_PARTS, math.ceil(numbers.count() / PART_DOCUMENTS))
+    numbers = numbers.withColumn("part", F.floor(F.col("position") * parts))
+    sums = numbers.groupBy("source", "part").agg(F.sum("doc_tokens").alias("n"))
+    before = sums.selectExpr("source", "part", "sum(n) OVER (PARTITION BY source ORDER BY part) - n AS before")
+    here = Window.partitionBy("source", "part").orderBy("position", "doc_id", "doc_tokens", "check", "block", "row").rowsBetween(Window.unboundedPreceding, 0)
+    placed = numbers.withColumn("upto", F.sum("doc_tokens").over(here)).join(before, ["source", "part"])
+    return encoded.join(placed.select("block", "row", (F.col("before") + F.col("upto") - F.col("doc_tokens")).alias("begin")), ["block", "row"])
+
+
+def pack_documents(
+    docs: DataFrame, vocabulary_file: str, window: int = 2048, turn: int = 256, targets: Mapping[str, int] | None = None, position: str | None = None
+) -> DataFrame:
     """Pack all tokens of all documents (``doc_id``, ``text``, ``source``) into windows.
 
     ``targets`` gives each source a whole-number weight; by default that is its share of
-    all tokens, so that all queues last to the end. ``turn`` must divide ``window``. Returns
+    all tokens, so that all queues last to the end. ``turn`` must divide ``window``. A queue
+    goes by the column ``position`` (numbers in [0, 1), nulls as 0) and then by document id, so
+    equal tables give equal windows; without the column it goes as the rows are read. Returns
     one row per piece: ``doc_id``, ``start`` (its document's tokens before it), ``length``,
     ``doc_tokens`` (with the end id), ``sequence_id``, ``offset`` (in the window, without gaps)
     and ``ids`` (little-endian 32-bit). Only the last window may be partly filled. A null text
@@ -164,10 +204,9 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, window: int = 2048, tu
     if window % turn:
         raise ValueError(f"a window of {window} tokens isn't a whole number of turns of {turn}")
     spark = docs.sparkSession
-    queues = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("source"), F.lit("")).alias("source"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    encoded = stored(
-        queues.mapInArrow(_encode(share_vocabulary(spark, vocabulary_file)), "doc_id long, source string, block int, in_block long, doc_tokens long, ids binary"), "encoded"
-    )
+    place = F.coalesce(F.col(position).cast("double"), F.lit(0.0)) if position else F.lit(0.0)
+    queues = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("source"), place.alias("position"), F.coalesce("text", F.lit("")).alias("text"))
+    encoded = stored(queues.mapInArrow(_encode(share_vocabulary(spark, vocabulary_file)), _ENCODED), "encoded")
     blocks = stored(encoded.groupBy("source", "block").agg(F.sum("doc_tokens").alias("n")), "queues")
     # One row per source; a mixture names its sources, so they are few.
     totals = {r.source: r.n for r in blocks.groupBy("source").agg(F.sum("n").alias("n")).orderBy("source").collect()}
@@ -177,10 +216,7 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, window: int = 2048, tu
         tails[source] = at
         at += n % turn
     layout = _Layout(window, turn, schedule(full_turns, targets), full_turns, tails)
-    offsets = blocks.selectExpr("source", "block", "sum(n) OVER (PARTITION BY source ORDER BY block) - n AS before")
-    if blocks.count() <= MOST_BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
-    placed = encoded.join(offsets, ["source", "block"]).select("doc_id", "source", (F.col("before") + F.col("in_block")).alias("begin"), "doc_tokens", "ids")
+    placed = (_by_position(encoded) if position else _as_found(encoded, blocks)).select("doc_id", "source", "begin", "doc_tokens", "ids")
     return placed.mapInArrow(_place(layout), "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
