@@ -1,19 +1,24 @@
 """Near-duplicate documents by an LSH forest of MinHash signatures.
 
-A document is its set of word shingles. Equal sets form one class, and each class has one
-MinHash signature. The forest keeps several orders of the signature values; documents with
-a common prefix in an order share a region. Regions only propose candidates: links are
-confirmed on the full shingle sets, and connected documents form one group.
-
-A region that is too large for one task is compared in two steps. First its documents are
-dealt into chunks, which joins nearly all copies of one text. Then every document outside the
-region's largest group meets all others of the region, so no pair of a region is left out.
+A document is its set of word shingles. Equal sets form one class, and each class has MinHash
+signatures. The forest keeps several orders of signature values; in an order, documents are
+neighbours as far as they have a common prefix, and those with a prefix of the wanted depth
+share a region. Regions only propose candidates: links are confirmed on the full shingle sets,
+and connected documents form one group.
+
+The depth adapts to the region. Documents of a region that is too large for one task are
+ordered anew by longer prefixes. These are rarer among alike documents too, so deeper orders
+are more numerous, which keeps the share of missed pairs the same at every depth. What is too
+large even at the greatest depth holds copies of one text in the main. It is dealt into chunks,
+which joins nearly all of them; then every document outside the largest group meets all others
+of the region, so no pair of a region is left out.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +30,13 @@ from learnrank.llm.store import stored
 from learnrank.llm.words import mix, slices, split_words, window_hashes, window_index
 from learnrank.sources.tables import read_raw
 
-#: Orders of the forest, signature values from one order's start to the next, and length of a common prefix.
-ORDERS, STRIDE, DEPTH = 16, 4, 3
+#: Length of a common prefix, and number of orders in which it is looked for. Of the pairs with a
+#: similarity of 0.8, each row misses about one in 100,000: (1 - 0.8 ** depth) ** orders.
+DEPTHS = ((3, 16), (6, 40), (10, 104))
 #: Shingles of all documents that one task compares at a time; larger regions are compared in parts.
 REGION_SHINGLES = 4_000_000
 
-_N_VALUES = ORDERS * STRIDE
-_SEEDS = np.random.default_rng(7).integers(1, 2**63, (_N_VALUES, 2), dtype=np.uint64) | np.uint64(1)
+_SEEDS = [np.random.default_rng(level).integers(1, 2**63, (depth * orders, 2), dtype=np.uint64) | np.uint64(1) for level, (depth, orders) in enumerate(DEPTHS)]
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -54,42 +59,45 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """MinHash values of each set, one row per set; rows of empty sets are zero."""
-    out = np.zeros((len(sets), _N_VALUES), dtype=np.uint32)
+def signatures(sets: list[np.ndarray], level: int = 0) -> np.ndarray:
+    """MinHash values of each set for a row of ``DEPTHS``, one row per set; rows of empty sets are zero."""
+    out = np.zeros((len(sets), len(_SEEDS[level])), dtype=np.uint32)
     full = [k for k, x in enumerate(sets) if len(x)]
     if full:
         joined = np.concatenate([sets[k] for k in full])
         heads = np.concatenate([[0], np.cumsum([len(sets[k]) for k in full])[:-1]])
-        for j, (flip, factor) in enumerate(_SEEDS):
+        for j, (flip, factor) in enumerate(_SEEDS[level]):
             out[full, j] = np.minimum.reduceat((joined ^ flip) * factor, heads) >> np.uint64(32)
     return out
 
 
-def _sketch(size: int):
+_SKETCH = "doc_id long, n_shingles long, set_digest binary, signature array<int>"
+
+
+def _sketch(size: int, level: int = 0):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column(1), size)
-                values = signatures(sets).astype(np.int32)
+                values = signatures(sets, level).astype(np.int32)
                 yield pa.record_batch({
                     "doc_id": part.column(0),
                     "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
                     "set_digest": pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets], pa.binary()),
-                    "signature": pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * _N_VALUES, pa.int32()), pa.array(values.reshape(-1))),
+                    "signature": pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * values.shape[1], pa.int32()), pa.array(values.reshape(-1))),
                 })
 
     return sketch
 
 
-def _regions(classes: DataFrame) -> DataFrame:
-    """Documents of each region of the forest: the region's smallest id ``leader``, ``doc_id`` and ``n_shingles``.
+def _regions(classes: DataFrame, level: int) -> DataFrame:
+    """Documents of each region at one depth: the region's smallest id ``leader``, ``doc_id`` and ``n_shingles``.
 
     Regions of several orders with the same leader count as one.
     """
-    twice = F.concat("signature", "signature")
-    rows = classes.select("doc_id", "n_shingles", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("place"))
-    keyed = rows.select("doc_id", "n_shingles", F.xxhash64("place", F.slice(twice, F.col("place") * STRIDE + 1, DEPTH)).alias("prefix"))
+    depth, orders = DEPTHS[level]
+    rows = classes.select("doc_id", "n_shingles", "signature", F.explode(F.sequence(F.lit(0), F.lit(orders - 1))).alias("place"))
+    keyed = rows.select("doc_id", "n_shingles", F.xxhash64("place", F.slice("signature", F.col("place") * depth + 1, depth)).alias("prefix"))
     regions = keyed.groupBy("prefix").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     return keyed.join(regions.drop("n"), "prefix").select("leader", "doc_id", "n_shingles").distinct()
 
@@ -99,20 +107,19 @@ def _share(salt: int, parts: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(salt), "doc_id"), parts)
 
 
-def _first_chunks(regions: DataFrame, dense: DataFrame) -> DataFrame:
-    """Whole regions, and dense ones dealt into chunks twice, so that groups of different chunks meet."""
+def _first_chunks(crowded: DataFrame) -> DataFrame:
+    """Large regions dealt into chunks twice, so that groups of different chunks meet."""
     chunks = F.ceil(F.col("size") / REGION_SHINGLES)
-    dealt = F.when(F.col("size").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.array(_share(0, chunks), chunks + _share(1, chunks)))
-    return regions.join(F.broadcast(dense), "leader", "left").select("leader", "doc_id", F.explode(dealt).alias("chunk"))
+    return crowded.select("leader", "doc_id", F.explode(F.array(_share(0, chunks), chunks + _share(1, chunks))).alias("chunk"))
 
 
-def _other_chunks(regions: DataFrame, dense: DataFrame, roots: DataFrame) -> DataFrame:
-    """Chunks in which each document outside a dense region's largest group meets every document of the region.
+def _other_chunks(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """Chunks in which each document outside a large region's largest group meets every document of the region.
 
     They form a grid: columns hold the whole region, rows what is outside the largest group.
     """
-    members = regions.join(F.broadcast(dense), "leader").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = stored(members.withColumn("root", F.coalesce("root", "doc_id")), "dense-members")
+    members = crowded.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = stored(members.withColumn("root", F.coalesce("root", "doc_id")), "crowded-members")
     groups = members.groupBy("leader", "root").agg(F.sum("n_shingles").alias("held"))
     largest = groups.groupBy("leader").agg(F.max(F.struct("held", "root")).alias("largest"))
     half = REGION_SHINGLES / 2
@@ -121,7 +128,7 @@ def _other_chunks(regions: DataFrame, dense: DataFrame, roots: DataFrame) -> Dat
     down = F.transform(numbers(rows), lambda row: row * columns + _share(2, columns))
     across = F.transform(numbers(columns), lambda column: _share(3, rows) * columns + column)
     cells = F.when(F.col("root") == F.col("largest.root"), down).otherwise(F.array_union(down, across))
-    return members.join(F.broadcast(largest), "leader").where("size > largest.held").select("leader", "doc_id", F.explode(cells).alias("chunk"))
+    return members.join(largest, "leader").where("size > largest.held").select("leader", "doc_id", F.explode(cells).alias("chunk"))
 
 
 class _Postings:
@@ -206,12 +213,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     has a null ``component_id`` and is kept. An empty input gives an empty result.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    sketches = stored(texts.mapInArrow(_sketch(shingle_words), "doc_id long, n_shingles long, set_digest binary, signature array<int>"), "sketches")
+    sketches = stored(texts.mapInArrow(_sketch(shingle_words), _SKETCH), "sketches")
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = stored(usable.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "classes")
-    regions = stored(_regions(classes), "regions")
-    dense = stored(regions.groupBy("leader").agg(F.sum("n_shingles").alias("size")).where(F.col("size") > REGION_SHINGLES), "dense-regions")
-
     def links(chunks: DataFrame) -> DataFrame:
         # Candidates grow with the documents: the merge hint keeps them from being broadcast while they are few.
         return (
@@ -222,11 +226,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             .mapInArrow(_confirm(shingle_words, percent), "node long, root long")
         )
 
-    if dense.isEmpty():
-        roots = component_roots(links(regions.select("leader", "doc_id", F.lit(0).cast("long").alias("chunk"))))
-    else:
-        roots = component_roots(links(_first_chunks(regions, dense)))
-        roots = component_roots(roots.unionByName(links(_other_chunks(regions, dense, roots))))
+    members, found = classes, []
+    for level in range(len(DEPTHS)):
+        regions = stored(_regions(members, level), "regions")
+        large = stored(regions.groupBy("leader").agg(F.sum("n_shingles").alias("size")).where(F.col("size") > REGION_SHINGLES), "large-regions")
+        found.append(stored(links(regions.join(large, "leader", "left_anti").select("leader", "doc_id", F.lit(0).cast("long").alias("chunk"))), "links"))
+        if large.isEmpty():
+            break
+        crowded = regions.join(large, "leader")
+        if level + 1 < len(DEPTHS):
+            again = texts.join(crowded.select("doc_id").distinct(), "doc_id")
+            members = stored(again.select("doc_id", "text").mapInArrow(_sketch(shingle_words, level + 1), _SKETCH), "sketches")
+        else:
+            roots = component_roots(reduce(DataFrame.unionByName, [*found, links(_first_chunks(crowded))]))
+            found = [roots, links(_other_chunks(crowded, roots))]
+    roots = component_roots(reduce(DataFrame.unionByName, found))
     groups = classes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("set_digest", F.coalesce("root", "doc_id").alias("root"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
     return (

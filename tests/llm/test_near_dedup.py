@@ -53,6 +53,26 @@ def test_dense_regions_equal_all_pairs(spark, monkeypatch, limit):
     assert got == brute_force(rows, 4)
 
 
+def test_deep_regions_keep_links_at_the_threshold(spark, monkeypatch):
+    """Many variants of one template, with pairs among them that are only just alike enough."""
+    monkeypatch.setattr(near_dedup, "REGION_SHINGLES", 5000)
+    monkeypatch.setattr(near_dedup, "_other_chunks", lambda crowded, roots: crowded.selectExpr("leader", "doc_id", "0L AS chunk").limit(0))
+    rnd = random.Random(1)
+    template, rows = [f"w{k}" for k in range(300)], []
+    for pair in range(300):
+        text = [f"p{pair}w{k}" if rnd.random() < 0.12 else w for k, w in enumerate(template)]
+        other = list(text)
+        for k in range(8):
+            other[15 + 36 * k] = f"p{pair}edit{k}"
+        rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join(other))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(docs, shingle_words=4).collect()}
+    expected = brute_force(rows, 4)
+    linked = [d for d, (_, root, _) in expected.items() if root != d]
+    assert len(linked) >= 290
+    assert sum(got[d] == expected[d][1] for d in linked) >= 0.99 * len(linked)
+
+
 def test_alike_documents_of_different_chunks_stay_linked(spark, monkeypatch):
     """Pairs of texts that are all close to one another, but close enough for a link only within a pair."""
     monkeypatch.setattr(near_dedup, "REGION_SHINGLES", 1000)
