@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -88,12 +89,19 @@ def schedule(turns: Mapping[str, int], targets: Mapping[str, int] | None = None)
 _ENCODED = "doc_id long, source string, position double, block int, row long, in_block long, doc_tokens long, check long, ids binary"
 
 
+def _narrow(ids: list[bytes], size: int) -> pa.Array:
+    """The 32-bit ids of each document as numbers of ``size`` bytes."""
+    numbers = np.frombuffer(b"".join(ids), "<u4").astype(f"<u{size}")
+    ends = np.cumsum([0, *(len(x) * size // 4 for x in ids)], dtype=np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(numbers)])
+
+
 def _encode(vocabulary):
-    """Token ids of each document; ``block`` and ``row`` say where it was found."""
+    """Token ids of each document, in two bytes each if the vocabulary allows it; ``block`` and ``row`` say where it was found."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, block, before, row = encoder_of(vocabulary), TaskContext.get().partitionId(), defaultdict(int), 0
-        end = END_ID.to_bytes(4, "little")
+        end, size = END_ID.to_bytes(4, "little"), 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
         for batch in batches:
             for part in slices(batch, "text"):
                 ids = [x + end for x in encoder.encode(part.column(3).to_pylist())]
@@ -105,7 +113,7 @@ def _encode(vocabulary):
                     "doc_id": part.column(0), "source": part.column(1), "position": part.column(2),
                     "block": pa.array([block] * len(ids), pa.int32()), "row": pa.array(range(row, row + len(ids)), pa.int64()),
                     "in_block": pa.array(starts, pa.int64()), "doc_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
-                    "check": pa.array(map(zlib.crc32, ids), pa.int64()), "ids": pa.array(ids, pa.binary()),
+                    "check": pa.array(map(zlib.crc32, ids), pa.int64()), "ids": _narrow(ids, size),
                 })
                 row += len(ids)
 
@@ -141,7 +149,7 @@ def _place(layout: _Layout):
         for batch in batches:
             rows = []
             for doc_id, source, begin, n, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                last = None
+                last, ids = None, np.frombuffer(ids, f"<u{len(ids) // n}").astype("<u4").tobytes()
                 for start, at, size in layout.places(source, begin, n):
                     if last and last[1] + last[2] == at and at % layout.window:
                         last[2] += size
