@@ -16,9 +16,8 @@ SALT_BUCKETS = 32
 # Target rows per range bucket when ordinals are assigned without a global window.
 ROWS_PER_ORDINAL_BUCKET = 2_000_000
 
-# Largest catalogue for which the item-by-item Gramian of the training matrix is
-# decomposed on the driver (its packed form takes n * (n + 1) / 2 doubles); larger
-# catalogues use the distributed ARPACK solver.
+# Largest number of items for which the products of all item columns with each other are summed
+# in one pass and decomposed on the driver; more items take the distributed search.
 GRAMIAN_MAX_ITEMS = 4096
 
 # Accuracy argument of percentile_approx when bucket bounds are sampled.

@@ -64,7 +64,7 @@ def content_model(inputs: ModelInputs) -> ContentRecommender:
 
 def svd_model(inputs: ModelInputs, rank: int = 20) -> SvdRecommender:
     s = inputs.split
-    return SvdRecommender(rank).fit(s.train, s.users, s.items)
+    return SvdRecommender(rank).fit(s.train)
 
 
 def item_content_features_job(spark: SparkSession, folder: str, min_count: int = 10) -> DataFrame:

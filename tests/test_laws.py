@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from learnrank import config
 from learnrank.functions.columns import student_t_two_sided_p
+from learnrank.models import block_svd
 from learnrank.models.factors import SvdRecommender
 from learnrank.models.random_baseline import RandomRecommender
 from learnrank.operators.candidates import remove_seen
@@ -105,15 +106,15 @@ def test_salted_join_equals_broadcast_join(spark, how):
     assert a == c
 
 
-@pytest.mark.parametrize("gramian_max", [4096, 0])
-def test_svd_matches_numpy(spark, gramian_max, monkeypatch):
-    monkeypatch.setattr(config, "GRAMIAN_MAX_ITEMS", gramian_max)
+@pytest.mark.parametrize(("most_items", "directions", "block_items"), [(4096, 1, 1), (0, 128, 8192), (0, 2, 8192), (0, 4, 3)])
+def test_svd_matches_numpy(spark, most_items, directions, block_items, monkeypatch):
+    monkeypatch.setattr(config, "GRAMIAN_MAX_ITEMS", most_items)
+    monkeypatch.setattr(block_svd, "DIRECTIONS", directions)
+    monkeypatch.setattr(block_svd, "BLOCK_ITEMS", block_items)
     rng = np.random.default_rng(1)
     cells = [(u, i, int(rng.integers(1, 9))) for u in range(12) for i in range(9) if rng.random() < 0.5]
     train = spark.createDataFrame(cells, "user_id long, item_id long, weight long")
-    users = spark.range(12).select(F.col("id").alias("user_id"))
-    items = spark.range(9).select(F.col("id").alias("item_id"))
-    model = SvdRecommender(3).fit(train, users, items)
+    model = SvdRecommender(3).fit(train)
     mu = np.mean([w for _, _, w in cells])
     a = np.zeros((12, 9))
     for u, i, w in cells:
