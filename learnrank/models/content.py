@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnrank.functions.columns import scope_key
+from learnrank.operators.candidates import Pools, remove_seen
 from learnrank.operators.joins import fits_broadcast, join_catalogue
+from learnrank.operators.ranking import top_k
+from learnrank.session import stored
 
 # Scores are rounded to this many decimals before ranking, so values that are
 # equal in exact arithmetic tie and fall back to the item id.
@@ -134,6 +137,41 @@ class ContentRecommender:
         return content_scores(pairs, self.vectors, self.profiles, self.items_fit)
 
 
+    def recommend(self, pools: Pools, train: DataFrame, k: int) -> DataFrame:
+        """``user_id, rank, item_id, score``: the same lists as from scoring every unseen pool pair.
+
+        Items of a scope with equal features have equal scores, so each learner's profile is
+        compared with every class of items once. Classes are taken in falling order of the score
+        until they hold k unseen items, and only their first members are looked at.
+        """
+        if self.profiles is None:
+            raise RuntimeError("fit() must be called before recommend()")
+        features = self.vectors.withColumn("entries", F.map_entries("vec"))
+        alike = Window.partitionBy("scope", "entries")
+        members = stored(pools.item_scope.select("item_id", "scope").join(features, "item_id", "left").withColumns({
+            "class_id": F.min("item_id").over(alike), "size": F.count(F.lit(1)).over(alike),
+            "place": F.row_number().over(alike.orderBy("item_id")),
+        }).drop("entries"), "item-classes")
+        fits = pools.catalogue_fits()
+        classes = members.where(F.col("place") == 1).select("scope", "class_id", "size", "vec", "norm")
+        seen = join_catalogue(train.select("user_id", "item_id"), members.select("item_id", "class_id"), ["item_id"],
+                              spread_by=["user_id"], small_fits=fits)
+        n_seen = seen.groupBy("user_id", "class_id").agg(F.count(F.lit(1)).alias("n_seen"))
+        pairs = join_catalogue(pools.user_scope.select("user_id", "scope"), classes, ["scope"], spread_by=["user_id"], small_fits=fits)
+        scored = pairs.join(self.profiles, "user_id", "left").join(n_seen, ["user_id", "class_id"], "left").select(
+            "user_id", "class_id", "size", F.coalesce("n_seen", F.lit(0)).alias("n_seen"),
+            cosine(F.col("vec"), F.col("norm"), F.col("profile"), F.col("pnorm")).alias("score"))
+        unseen = F.sum(F.col("size") - F.col("n_seen"))
+        better = Window.partitionBy("user_id").orderBy(F.desc("score"))
+        ahead = unseen.over(better) - unseen.over(Window.partitionBy("user_id", "score"))
+        wanted = scored.withColumn("ahead", ahead).where((F.col("ahead") < k) & (F.col("size") > F.col("n_seen")))
+        first = wanted.select("user_id", "class_id", "score", F.explode(
+            F.sequence(F.lit(1), F.least(F.col("size"), F.col("n_seen") + k).cast("int"))).alias("place"))
+        items = join_catalogue(first, members.select("class_id", "place", "item_id"), ["class_id", "place"],
+                               spread_by=["user_id"], small_fits=fits)
+        return top_k(remove_seen(items.select("user_id", "item_id", "score"), train), k).select("user_id", "rank", "item_id", "score")
+
+
 def item_similarity(features: DataFrame, top_n: int = 10) -> DataFrame:
     """``item_id, rank, other_item_id, similarity``: most similar items within a presentation.
 

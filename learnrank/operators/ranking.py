@@ -44,7 +44,8 @@ def rank_items_in_scope(item_scores: DataFrame, pools: Pools) -> DataFrame:
     if pools.scoped:
         w = Window.partitionBy("scope").orderBy(*order)
         return scored.select("scope", F.row_number().over(w).alias("scope_rank"), "item_id", "score")
-    ranked = ordinal_by(scored, order, -F.col("score").cast("double"), out="_ord")
+    # Most items of a large catalogue are hardly used, so their equal scores are cut by id.
+    ranked = ordinal_by(scored, order, -F.col("score").cast("double"), out="_ord", tie_key=F.col("item_id"))
     return ranked.select("scope", (F.col("_ord") + 1).alias("scope_rank"), "item_id", "score")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from learnrank.models.base import serve
 from learnrank.models.content import ContentRecommender, item_content_features, item_similarity
 from learnrank.models.factors import AlsRecommender, SvdRecommender
-from learnrank.models.hybrid import component_scores, mix, scale_within_user, switch_lists
+from learnrank.models.hybrid import component_scores, mix, pools_by_history, scale_within_user
 from learnrank.models.outcome import item_outcome_features, outcome_component
 from learnrank.models.popularity import PopularityRecommender
 from learnrank.operators.candidates import remove_seen
@@ -80,7 +80,7 @@ def item_similarity_job(spark: SparkSession, folder: str, top_n: int = 10) -> Da
 def content_topk_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Content-based lists: ``user_id, rank, item_id, score``."""
     inputs = model_inputs(spark, folder)
-    return serve(content_model(inputs), inputs.split.pools, inputs.split.train, check_k(k))
+    return content_model(inputs).recommend(inputs.split.pools, inputs.split.train, check_k(k))
 
 
 def svd_topk_job(spark: SparkSession, folder: str, k: int = 10, rank: int = 20) -> DataFrame:
@@ -127,9 +127,10 @@ def switching_topk_job(spark: SparkSession, folder: str, k: int = 10,
     """Collaborative lists for learners with more than ``threshold`` training cells, content lists otherwise."""
     inputs = model_inputs(spark, folder)
     s = inputs.split
-    cf = serve(svd_model(inputs), s.pools, s.train, check_k(k))
-    content = serve(content_model(inputs), s.pools, s.train, k)
-    return switch_lists(cf, content, s.train, threshold)
+    warm, cold = pools_by_history(s.pools, s.train, threshold)
+    cf = serve(svd_model(inputs), warm, s.train, check_k(k))
+    content = content_model(inputs).recommend(cold, s.train, k)
+    return cf.withColumn("source", F.lit("cf")).unionByName(content.withColumn("source", F.lit("content")))
 
 
 def model_comparison_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -140,7 +141,7 @@ def model_comparison_job(spark: SparkSession, folder: str, k: int = 10) -> DataF
     pop = PopularityRecommender().fit(s.train, s.items, s.items_fit()).recommend(s.pools, k)
     lists = {
         "popularity_item": pop,
-        "content_item": serve(content_model(inputs), s.pools, s.train, k),
+        "content_item": content_model(inputs).recommend(s.pools, s.train, k),
         "svd_item": serve(svd_model(inputs), s.pools, s.train, k),
     }
     out = None

@@ -84,6 +84,15 @@ def test_ordinals_with_many_buckets(spark):
     assert rows == [(v, n) for n, v in enumerate(sorted(r[0] for r in rows))]
 
 
+def test_ordinals_spread_a_common_score_over_buckets(spark):
+    # Two thirds of the items score 0.
+    items = spark.range(900).select(F.col("id").alias("item_id"), F.when(F.col("id") % 3 == 0, F.col("id") % 7).otherwise(0).alias("score"))
+    order = [F.col("score").desc(), F.col("item_id").asc()]
+    got = ordinal_by(items, order, -F.col("score"), rows_per_bucket=50, tie_key=F.col("item_id"))
+    rows = sorted(got.collect(), key=lambda r: (-r["score"], r["item_id"]))
+    assert [r["ordinal"] for r in rows] == list(range(900))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_broadcast_join(spark, how):
     # Two thirds of the large side share one key, so the sample marks it hot.
