@@ -17,7 +17,6 @@ from learnrank.functions.columns import scope_key
 from learnrank.operators.candidates import Pools, remove_seen
 from learnrank.operators.joins import fits_broadcast, join_catalogue
 from learnrank.operators.ranking import top_k
-from learnrank.session import stored
 
 # Scores are rounded to this many decimals before ranking, so values that are
 # equal in exact arithmetic tie and fall back to the item id.
@@ -148,10 +147,10 @@ class ContentRecommender:
             raise RuntimeError("fit() must be called before recommend()")
         features = self.vectors.withColumn("entries", F.map_entries("vec"))
         alike = Window.partitionBy("scope", "entries")
-        members = stored(pools.item_scope.select("item_id", "scope").join(features, "item_id", "left").withColumns({
+        members = (pools.item_scope.select("item_id", "scope").join(features, "item_id", "left").withColumns({
             "class_id": F.min("item_id").over(alike), "size": F.count(F.lit(1)).over(alike),
             "place": F.row_number().over(alike.orderBy("item_id")),
-        }).drop("entries"), "item-classes")
+        }).drop("entries"))
         fits = pools.catalogue_fits()
         classes = members.where(F.col("place") == 1).select("scope", "class_id", "size", "vec", "norm")
         seen = join_catalogue(train.select("user_id", "item_id"), members.select("item_id", "class_id"), ["item_id"],
