@@ -96,8 +96,11 @@ def _narrow(ids: list[bytes], size: int) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(numbers)])
 
 
-def _encode(vocabulary):
-    """Token ids of each document, in two bytes each if the vocabulary allows it; ``block`` and ``row`` say where it was found."""
+def _encode(vocabulary, ordered: bool):
+    """Token ids of each document, in two bytes each if the vocabulary allows it.
+
+    ``block`` and ``row`` say where it was found; ``check`` tells documents apart that are to be put in order.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, block, before, row = encoder_of(vocabulary), TaskContext.get().partitionId(), defaultdict(int), 0
@@ -113,7 +116,7 @@ def _encode(vocabulary):
                     "doc_id": part.column(0), "source": part.column(1), "position": part.column(2),
                     "block": pa.array([block] * len(ids), pa.int32()), "row": pa.array(range(row, row + len(ids)), pa.int64()),
                     "in_block": pa.array(starts, pa.int64()), "doc_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
-                    "check": pa.array(map(zlib.crc32, ids), pa.int64()), "ids": _narrow(ids, size),
+                    "check": pa.array(map(zlib.crc32, ids) if ordered else [0] * len(ids), pa.int64()), "ids": _narrow(ids, size),
                 })
                 row += len(ids)
 
@@ -214,7 +217,7 @@ def pack_documents(
     spark = docs.sparkSession
     place = F.coalesce(F.col(position).cast("double"), F.lit(0.0)) if position else F.lit(0.0)
     queues = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("source"), place.alias("position"), F.coalesce("text", F.lit("")).alias("text"))
-    encoded = stored(queues.mapInArrow(_encode(share_vocabulary(spark, vocabulary_file)), _ENCODED), "encoded")
+    encoded = stored(queues.mapInArrow(_encode(share_vocabulary(spark, vocabulary_file), bool(position)), _ENCODED), "encoded")
     blocks = stored(encoded.groupBy("source", "block").agg(F.sum("doc_tokens").alias("n")), "queues")
     # One row per source; a mixture names its sources, so they are few.
     totals = {r.source: r.n for r in blocks.groupBy("source").agg(F.sum("n").alias("n")).orderBy("source").collect()}

@@ -10,14 +10,12 @@ the pieces, one after another, are those of the whole text.
 
 from __future__ import annotations
 
-import gc
 import hashlib
 import json
 import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import regex
@@ -144,32 +142,16 @@ class Encoder:
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text; none for a null text."""
         for group in _groups(texts):
-            with _collector_off():
-                ids = self._encode_group(group)
-            yield from ids
-
-    def _encode_group(self, group: list[str]) -> list[bytes]:
-        cut = [pieces(self._folded(text)) for text in group]
-        needed = set()
-        for parts in cut:
-            needed.update(parts[1:])
-        if len(self.known) > MOST_PIECES:
-            self.known.clear()
-        self.known.update(self.after_space(needed.difference(self.known)))
-        first = self.merge([parts[0] for parts in cut])
-        return [array("I", ids).tobytes() + b"".join(map(self.known.__getitem__, parts[1:])) for ids, parts in zip(first, cut, strict=True)]
-
-
-@contextmanager
-def _collector_off() -> Iterator[None]:
-    """Don't look for reference cycles meanwhile: millions of short strings have none, but make the search slow."""
-    was_on = gc.isenabled()
-    gc.disable()
-    try:
-        yield
-    finally:
-        if was_on:
-            gc.enable()
+            cut = [pieces(self._folded(text)) for text in group]
+            needed = set()
+            for parts in cut:
+                needed.update(parts[1:])
+            if len(self.known) > MOST_PIECES:
+                self.known.clear()
+            self.known.update(self.after_space(needed.difference(self.known)))
+            first = self.merge([parts[0] for parts in cut])
+            for ids, parts in zip(first, cut, strict=True):
+                yield array("I", ids).tobytes() + b"".join(map(self.known.__getitem__, parts[1:]))
 
 
 def _groups(texts: Iterable[str | None], limit: int = 1_000_000) -> Iterator[list[str]]:
