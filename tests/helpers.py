@@ -46,10 +46,19 @@ def duckdb_rows(folder: str, sql: str, places: int = 6):
     return cols, rows
 
 
+def equal(a, b, places: int = 6) -> bool:
+    """Equal values; floats may lie on either side of a rounding border, as sums depend on their order."""
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) < 1.5 * 10.0 ** -places
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(equal(x, y, places) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_matches_sql(df, folder: str, sql: str, places: int = 6):
     cols, expected = duckdb_rows(folder, sql, places)
     assert df.columns == cols, (df.columns, cols)
     got = rows_of_spark(df, places)
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
-        assert g == e, (g, e)
+        assert equal(g, e, places), (g, e)
