@@ -9,6 +9,7 @@ back unchanged. Everything is a column expression.
 from __future__ import annotations
 
 import hashlib
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -60,10 +61,10 @@ def fingerprint(paths: set[str] | tuple[str, ...]) -> str:
 _BY_FINGERPRINT = {fingerprint(layout.paths): layout for layout in LAYOUTS}
 
 
-def layout_of(schema: T.StructType) -> Layout:
-    """The mapping for a table's layout; fields that no layout knows are ignored.
+def layouts_of(schema: T.StructType) -> list[Layout]:
+    """The mappings for a table's layout; fields that no layout knows are ignored.
 
-    If fields of several layouts occur together, the first listed one that is complete holds.
+    A table that holds fields of several layouts has several mappings, in the order of ``LAYOUTS``.
     """
     paths = field_paths(schema)
     known = paths & {p for layout in LAYOUTS for p in layout.paths}
@@ -71,12 +72,26 @@ def layout_of(schema: T.StructType) -> Layout:
     complete = [layout for layout in LAYOUTS if paths.issuperset(layout.paths)]
     if not exact and not complete:
         raise ValueError(f"no chat layout has the fields {sorted(paths)}")
-    return exact or complete[0]
+    return [exact] if exact else complete
+
+
+def _is_filled(layout: Layout) -> Column:
+    """Whether a row has a value in any field of the layout but the conversation id."""
+    fields = sorted({re.split(r"[.\[]", path)[0] for path in layout.paths} - {"conv_id"})
+    return F.coalesce(*[F.when(F.col(name).isNotNull(), F.lit(True)) for name in fields], F.lit(False))
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
-    """Turns of all conversations, one row each; null roles and texts become empty."""
-    turns = records.select("conv_id", F.explode(F.expr(layout_of(records.schema).turns)).alias("x"))
+    """Turns of all conversations, one row each; null roles and texts become empty.
+
+    In a table of several layouts, each row goes by the first one that it fills. A row that
+    fills none has no turns.
+    """
+    first, *others = layouts_of(records.schema)
+    turns = F.expr(first.turns)
+    if others:
+        turns = F.coalesce(*[F.when(_is_filled(layout), F.expr(layout.turns)) for layout in (first, *others)])
+    turns = records.select("conv_id", F.explode(turns).alias("x"))
     return turns.select("conv_id", F.col("x.turn").alias("turn"), *[F.coalesce(F.col(f"x.{c}").cast("string"), F.lit("")).alias(c) for c in ("role", "text")])
 
 
