@@ -6,14 +6,16 @@ import csv
 import glob
 import math
 import os
-from collections import defaultdict
+import tempfile
+from collections import Counter, defaultdict
+from itertools import combinations
 from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from learnrank.plans import cv, evaluation, models_jobs, model_reports, tuning
+from learnrank.plans import cv, evaluation, final_run, list_reports, models_jobs, model_reports, tuning
 from learnrank.sources.tables import read_table
 
 
@@ -82,7 +84,8 @@ def world(small_dir):
 
     hidden = {u: lists(u, pools[u] - used[u]) for u in users if pools[u] - used[u]}
     kept = {u: lists(u, pools[u]) for u in users if pools[u]}
-    return SimpleNamespace(test=test, used=used, hidden=hidden, kept=kept, users=users)
+    return SimpleNamespace(test=test, used=used, hidden=hidden, kept=kept, users=users, cutoff=cutoff, marks=marks,
+                           features=features, catalogue=set().union(*pools.values()))
 
 
 def as_lists(df) -> dict:
@@ -128,6 +131,92 @@ def test_failure_analysis(spark, small_dir, world):
         assert (mine["hit"]["n_items"], mine["hit"]["n_users"]) == (sum(hits.values()), sum(h > 0 for h in hits.values()))
 
 
+def test_beyond_accuracy_report(spark, small_dir, world):
+    rows = {r["model"]: r for r in list_reports.beyond_accuracy_report_job(spark, small_dir).collect()}
+    assert set(rows) == set(model_reports.MODELS)
+    unit = world.features.div(np.linalg.norm(world.features, axis=1), axis=0)
+    reach = Counter(i for items in world.used.values() for i in items)
+    for model, r in rows.items():
+        lists = [x[model] for x in world.hidden.values()]
+        places = Counter(i for x in lists for i in x)
+        counts = sorted(places.get(i, 0) for i in world.catalogue)
+        n = len(counts)
+        assert (r["n_users"], r["n_items"]) == (len(lists), len(places))
+        assert r["coverage"] == pytest.approx(len(places) / n)
+        assert r["gini"] == pytest.approx(sum((2 * i - n - 1) * c for i, c in enumerate(counts, 1)) / (n * sum(counts)))
+        assert r["mean_reach"] == pytest.approx(np.mean([reach[i] for x in lists for i in x]))
+        apart = [np.mean([1 - unit.loc[a] @ unit.loc[b] for a, b in combinations(x, 2)]) for x in lists if len(x) > 1]
+        assert r["diversity"] == pytest.approx(np.mean(apart))
+
+
+def test_recommendation_outcomes(spark, small_dir, world):
+    own = world.marks[world.marks.score.notna() & (world.marks.is_banked != 1)].drop_duplicates()
+    late = own.date_submitted > world.cutoff
+    changes = (own[late].groupby("id_student").score.mean() - own[~late].groupby("id_student").score.mean()).dropna()
+    for r in list_reports.recommendation_outcomes_job(spark, small_dir).collect():
+        groups = {True: [], False: []}
+        for u, x in world.hidden.items():
+            if u in changes:
+                groups[bool(set(x[r["model"]]) & world.test.get(u, set()))].append(changes[u])
+        a, b = groups[True], groups[False]
+        assert (r["n_followers"], r["n_others"]) == (len(a), len(b))
+        assert r["change_followers"] == (pytest.approx(np.mean(a)) if a else None)
+        assert r["change_others"] == (pytest.approx(np.mean(b)) if b else None)
+        if min(len(a), len(b)) < 2:
+            assert r["t_stat"] is None
+        else:
+            error = math.sqrt(np.var(a, ddof=1) / len(a) + np.var(b, ddof=1) / len(b))
+            assert r["t_stat"] == pytest.approx((np.mean(a) - np.mean(b)) / error, abs=1e-5)
+
+
+def test_outcomes_of_groups_without_spread(spark):
+    # Made-up learners: 1 and 2 follow their lists, 3 and 4 don't, and each group changes alike.
+    lists = spark.createDataFrame([("SVD", u, 7) for u in (1, 2, 3, 4)], "model string, user_id long, item_id long")
+    test = spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "user_id long, item_id long")
+    changes = spark.createDataFrame([(1, 2.0), (2, 2.0), (3, 0.5), (4, 0.5)], "user_id long, change double")
+    rows = {r["model"]: tuple(r)[1:] for r in list_reports.recommendation_outcomes(lists, test, changes).collect()}
+    assert rows["SVD"] == (2, 2.0, 2, 0.5, 1.5, None)
+    assert rows["Hybrid"] == (0, None, 0, None, None, None)
+
+
+def test_final_run_tunes_on_training_data_alone(spark, small_dir, scratch_dir, world):
+    rows = {r["model"]: r for r in final_run.tuned_hybrid_evaluation_job(spark, small_dir, results_dir=scratch_dir).collect()}
+    settings = pd.read_parquet(os.path.join(scratch_dir, "weight_settings.parquet"))
+    assert len(settings) == 66 and settings[["alpha", "beta", "gamma"]].sum(axis=1).round(9).eq(1).all()
+    best = settings.sort_values(["ndcg", "alpha", "beta"], ascending=[False, True, True]).iloc[0]
+    assert [rows["Hybrid"][c] for c in ("alpha", "beta", "gamma")] == [best.alpha, best.beta, best.gamma]
+    lists = pd.read_parquet(os.path.join(scratch_dir, "hybrid_lists.parquet"))
+    assert sorted(lists.user_id) == world.users
+    for model in ("Popularity", "SVD", "Content"):
+        hits = [len(set(world.hidden.get(u, {}).get(model, [])) & rel) for u, rel in world.test.items()]
+        assert rows[model]["precision"] == pytest.approx(np.mean(hits) / 10) and rows[model]["alpha"] is None
+
+    # Other learners in the test period: the cutoff stays, and so must the weights.
+    changed = tempfile.mkdtemp(prefix="learnrank-case-")
+    for path in glob.glob(os.path.join(small_dir, "*.parquet")):
+        table = pd.read_parquet(path)
+        if path.endswith("student_vle.parquet"):
+            late = table.date > world.cutoff
+            table.loc[late, "id_student"] = table.loc[late, "id_student"].to_numpy()[::-1]
+        table.to_parquet(os.path.join(changed, os.path.basename(path)))
+    again = tempfile.mkdtemp(prefix="learnrank-case-")
+    final_run.tuned_hybrid_evaluation_job(spark, changed, results_dir=again)
+    keys = ["alpha", "beta"]
+    pd.testing.assert_frame_equal(pd.read_parquet(os.path.join(again, "weight_settings.parquet")).sort_values(keys, ignore_index=True),
+                                  settings.sort_values(keys, ignore_index=True))
+
+
+def test_every_weight_setting_scores_like_its_own_lists(spark, small_dir):
+    split = models_jobs.model_inputs(spark, small_dir).split
+    scores = model_reports.score_pools(split, read_table(spark, small_dir, "vle"),
+                                       read_table(spark, small_dir, "student_assessment"))
+    some = ((0.2, 0.3, 0.5), (1.0, 0.0, 0.0))
+    found = {r["alpha"]: r["ndcg"] for r in final_run.weight_results(split, scores, 10, some).collect()}
+    for weights in some:
+        whole = {r["model"]: r["ndcg"] for r in model_reports.model_metrics(split, scores, 10, weights).collect()}
+        assert found[weights[0]] == pytest.approx(whole["Hybrid"], abs=1e-6)
+
+
 def test_switching_and_comparison_put_the_single_lists_together(spark, small_dir, world):
     switched = models_jobs.switching_topk_job(spark, small_dir, threshold=12)
     expected = {u: x["SVD" if len(world.used[u]) > 12 else "Content"] for u, x in world.hidden.items()}
