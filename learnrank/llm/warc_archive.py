@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -18,17 +20,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnrank.llm.store import stored
+from learnrank.operators.joins import join_catalogue
 from learnrank.session import scratch_folder
 from learnrank.sources.tables import read_raw
 
 #: Smaller payloads are stored every time: a revisit record would take as much room.
 LEAST_BYTES = 100
-#: Most records of one archive file.
-FILE_RECORDS = 5_000
+#: By default, an archive file ends with the record that brings its compressed size to this many bytes.
+FILE_BYTES = 32 << 20
+#: Payload bytes after which a reader passes on the records that it holds.
+BATCH_BYTES = 8 << 20
 
 _BREAK = "\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID = re.compile(rb"<urn:page:(-?\d+)>")
+_GZIP = 31  # zlib's window setting for gzip members
+_EMPTY_MEMBER = zlib.compress(b"", wbits=_GZIP)
 
 
 def find_revisits(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
@@ -38,17 +45,44 @@ def find_revisits(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame
     """
     headers = pages.where(F.col("payload_bytes") >= least_bytes).select("page_id", "digest")
     firsts = headers.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return headers.join(firsts, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
+    # One very common page can hold a large share of all rows.
+    copies = join_catalogue(headers, firsts, ["digest"], spread_by=["page_id"])
+    return copies.where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
+
+
+def _archives(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Whole archive files, each record a gzip member of its own, so that readers can seek to it.
+
+    The text writer ends each file with a zero byte, so a file is passed on without its last byte,
+    which is zero: a member ends with its record's length, high byte last. After a record of 16 MB
+    or more, an empty member takes that place.
+    """
+    members, size = [], 0
+
+    def file() -> pa.RecordBatch:
+        if members[-1][-1]:
+            members.append(_EMPTY_MEMBER)
+        return pa.record_batch({"archive": pa.array([b"".join(members)[:-1]], pa.binary())})
+
+    for batch in batches:
+        for record in batch.column(0):
+            members.append(zlib.compress(record.as_buffer(), wbits=_GZIP))
+            size += len(members[-1])
+            if size >= file_bytes:
+                yield file()
+                members, size = [], 0
+    if members:
+        yield file()
 
 
 def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("none")), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES, written: str | None = None) -> None:
+def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES, written: str | None = None, file_bytes: int = FILE_BYTES) -> None:
     """Write one WARC record for each row of ``pages`` (``page_id``, ``url``, ``html``) to a new ``folder``.
 
-    Files are gzip streams of at most ``FILE_RECORDS`` records. Of equal payloads of at least
+    Files hold about ``file_bytes`` and one gzip member for each record. Of equal payloads of at least
     ``least_bytes``, the one with the smallest id is a response, and the others revisit it. A
     null html is an empty payload; a null url leaves its header out; a page without an id is
     always a response. ``written`` is the records' date, by default now.
@@ -58,7 +92,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES
     source = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.regexp_replace("url", r"[\x00-\x20\x7F]+", "%20").alias("url"), payload.alias("html"), F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("payload_bytes")
     )
-    joined = source.join(find_revisits(source, least_bytes), ["page_id", "digest"], "left")
+    digests = stored(source.select("page_id", "digest", "payload_bytes"), "payload-digests")
+    joined = source.join(find_revisits(digests, least_bytes), ["page_id", "digest"], "left")
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_BREAK}Content-Type: text/html; charset=utf-8{_BREAK}Content-Length: "), F.col("payload_bytes"), F.lit(2 * _BREAK))
     block = F.when(revisit, http).otherwise(F.concat(http, F.col("html")))
@@ -76,40 +111,47 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES
         F.lit("Content-Type: application/http; msgtype=response"),
         field("Content-Length", F.octet_length(F.col("block"))),
     )
-    records = joined.withColumn("block", block).select(F.concat(headers, F.lit(2 * _BREAK), F.col("block")))
-    # The empty lines that end a record are the text writer's line separator.
-    records.write.option("lineSep", 2 * _BREAK).option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+    record = F.concat(headers, F.lit(2 * _BREAK), F.col("block"), F.lit(2 * _BREAK))
+    records = joined.withColumn("block", block).select(record.cast("binary").alias("record"))
+    archives = records.mapInArrow(lambda batches: _archives(batches, file_bytes), "archive binary")
+    # A string column takes any bytes, and the text writer stores them as they are.
+    archives.select(F.col("archive").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(folder)
 
 
 def _records(data: bytes) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
-    """Headers and block of each record of an archive."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].split(b"\r\n")
-        if not lines[0].startswith(b"WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        headers = dict(line.split(b": ", 1) for line in lines[1:])
-        begin, size = end + 4, int(headers[b"Content-Length"])
-        yield headers, data[begin : begin + size]
-        at = begin + size + 4
+    """Headers and block of each record of an archive, unpacked one at a time."""
+    stream = gzip.GzipFile(fileobj=io.BytesIO(data))
+    while first := stream.readline():
+        if not first.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record before byte {stream.tell()} of the unpacked archive")
+        headers = dict(line.rstrip(b"\r\n").split(b": ", 1) for line in iter(stream.readline, b"\r\n"))
+        yield headers, stream.read(int(headers[b"Content-Length"]))
+        stream.read(4)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    names = ["page_id", "url", "record_type", "payload_digest", "refers_to", "payload"]
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.binary()]
+    return pa.record_batch([pa.array([r[n] for r in rows], kind) for n, kind in enumerate(kinds)], names=names)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = lambda value: int(found[1]) if (found := _ID.match(value or b"")) else None
     for batch in batches:
         for value in batch.column(0):
-            rows = []
-            for headers, block in _records(gzip.decompress(value.as_py()) if len(value.as_py()) else b""):
+            rows, held = [], 0
+            for headers, block in _records(value.as_py()):
                 payload = block[block.index(b"\r\n\r\n") + 4 :] if headers[b"WARC-Type"] == b"response" else None
                 digest = headers[b"WARC-Payload-Digest"].removeprefix(b"sha256:").decode()
                 if payload is not None and hashlib.sha256(payload).hexdigest() != digest:
                     raise ValueError(f"damaged payload in record {headers[b'WARC-Record-ID']!r}")
                 url = headers.get(b"WARC-Target-URI")
                 rows.append((number(headers[b"WARC-Record-ID"]), url and url.decode(), headers[b"WARC-Type"].decode(), digest, number(headers.get(b"WARC-Refers-To")), payload))
-            columns = list(zip(*rows, strict=True)) if rows else [()] * 6
-            kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.binary()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["page_id", "url", "record_type", "payload_digest", "refers_to", "payload"])
+                held += len(block)
+                if held >= BATCH_BYTES:
+                    yield _batch(rows)
+                    rows, held = [], 0
+            yield _batch(rows)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +166,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give revisit records the size of the response they refer to (column ``payload_bytes``)."""
     originals = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(F.max("payload_bytes").alias("original_bytes"))
-    joined = records.join(originals, ["refers_to", "payload_digest"], "left")
+    joined = join_catalogue(records, originals, ["refers_to", "payload_digest"], "left", spread_by=["page_id"])
     return joined.withColumn("payload_bytes", F.coalesce("payload_bytes", "original_bytes")).drop("original_bytes")
 
 
