@@ -46,7 +46,7 @@ def find_revisits(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame
     headers = pages.where(F.col("payload_bytes") >= least_bytes).select("page_id", "digest")
     firsts = headers.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     # One very common page can hold a large share of all rows.
-    copies = join_catalogue(headers, firsts, ["digest"], spread_by=["page_id"])
+    copies = join_catalogue(headers, firsts, ["digest"], spread_by=["page_id"], small_fits=False)
     return copies.where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
@@ -166,7 +166,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give revisit records the size of the response they refer to (column ``payload_bytes``)."""
     originals = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(F.max("payload_bytes").alias("original_bytes"))
-    joined = join_catalogue(records, originals, ["refers_to", "payload_digest"], "left", spread_by=["page_id"])
+    joined = join_catalogue(records, originals, ["refers_to", "payload_digest"], "left", spread_by=["page_id"], small_fits=False)
     return joined.withColumn("payload_bytes", F.coalesce("payload_bytes", "original_bytes")).drop("original_bytes")
 
 
