@@ -259,6 +259,27 @@ def test_leaderboard_and_its_csv(spark, small_dir, scratch_dir, world, scoped, n
         assert all((value != "") == column.endswith(f"@{line[1]}") for column, value in zip(header, line) if "@" in column)
 
 
+def test_hybrid_hypothesis_test(spark, small_dir, scratch_dir, world):
+    rows = model_reports.hybrid_hypothesis_test_job(spark, small_dir, folds=3, results_dir=scratch_dir).collect()
+    assert len(rows) == 15
+    values = pd.read_parquet(os.path.join(scratch_dir, "fold_metrics.parquet")).set_index(["model", "metric", "fold"]).value.sort_index()
+    # The last fold is the split of the whole log.
+    for model in model_reports.MODELS:
+        hits = [len(set(world.hidden.get(u, {}).get(model, [])) & rel) for u, rel in world.test.items()]
+        assert values[model, "precision", 3] == pytest.approx(np.mean(hits) / 10)
+    for r in rows:
+        gaps = (values["Hybrid", r["metric"]] - values[r["model"], r["metric"]]).to_numpy().round(9)
+        assert r["mean_diff"] == pytest.approx(gaps.mean(), abs=1e-9)
+        if np.ptp(gaps) == 0:
+            assert r["t_stat"] is None and r["p_value"] is None
+            continue
+        t = gaps.mean() / (gaps.std(ddof=1) / math.sqrt(3))
+        assert r["t_stat"] == pytest.approx(t, rel=1e-5, abs=1e-9)
+        # The closed form for two degrees of freedom, and five metrics tested at once.
+        assert r["p_value"] == pytest.approx(1 - abs(t) / math.sqrt(2 + t * t), abs=1e-6)
+        assert r["p_adjusted"] == pytest.approx(min(1.0, 5 * r["p_value"]))
+
+
 def test_paired_differences_that_do_not_vary_have_no_p_value(spark):
     # Made-up values of two metrics on three folds.
     rows = [(1, "recall", 0.3, 0.1), (2, "recall", 0.5, 0.3), (3, "recall", 0.4, 0.2),
