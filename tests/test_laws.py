@@ -13,7 +13,7 @@ from learnrank.functions.columns import student_t_two_sided_p
 from learnrank.models import block_svd
 from learnrank.models.factors import SvdRecommender
 from learnrank.models.random_baseline import RandomRecommender
-from learnrank.operators.candidates import remove_seen
+from learnrank.operators.candidates import Pools, flagged_pairs, remove_seen, unseen_pairs
 from learnrank.operators.joins import hot_keys, join_catalogue
 from learnrank.operators.ordinals import ordinal_by
 from learnrank.plans.evaluation import model_recommendations
@@ -115,9 +115,11 @@ def test_salted_join_equals_broadcast_join(spark, how):
     assert a == c
 
 
-@pytest.mark.parametrize(("most_items", "directions", "block_items"), [(4096, 1, 1), (0, 128, 8192), (0, 2, 8192), (0, 4, 3)])
-def test_svd_matches_numpy(spark, most_items, directions, block_items, monkeypatch):
+@pytest.mark.parametrize(("most_items", "most_numbers", "directions", "block_items"), [
+    (4096, 0, 1, 1), (0, 1000, 1, 1), (0, 0, 128, 8192), (0, 0, 2, 8192), (0, 0, 4, 3)])
+def test_svd_matches_numpy(spark, most_items, most_numbers, directions, block_items, monkeypatch):
     monkeypatch.setattr(config, "GRAMIAN_MAX_ITEMS", most_items)
+    monkeypatch.setattr(config, "LANCZOS_MAX_NUMBERS", most_numbers)
     monkeypatch.setattr(block_svd, "DIRECTIONS", directions)
     monkeypatch.setattr(block_svd, "BLOCK_ITEMS", block_items)
     rng = np.random.default_rng(1)
@@ -135,6 +137,33 @@ def test_svd_matches_numpy(spark, most_items, directions, block_items, monkeypat
         assert r["score"] == pytest.approx(approx[r["user_id"], r["item_id"]], abs=1e-6)
 
 
+def test_svd_of_many_items_keeps_vectors_on_the_driver_and_finds_equal_singular_values(spark, monkeypatch):
+    monkeypatch.setattr(config, "GRAMIAN_MAX_ITEMS", 0)
+    monkeypatch.setattr(block_svd, "_by_search", None)
+    half = np.random.default_rng(3).normal(size=(90, 70)) * (np.random.default_rng(4).random((90, 70)) < 0.3)
+    matrix = np.kron(np.eye(2), half)  # every singular value occurs twice
+    cells = spark.createDataFrame([(int(u), int(i), float(matrix[u, i])) for u, i in np.argwhere(matrix)],
+                                  "user_id long, item_id long, value double")
+    users, items = (dict(map(tuple, df.collect())) for df in block_svd.singular_factors(cells, [6]))
+    a, s, b = np.linalg.svd(matrix, full_matrices=False)
+    found = np.array([users[u] for u in range(180)]) @ np.array([items[i] for i in range(140)]).T
+    assert np.allclose(found, (a[:, :6] * s[:6]) @ b[:6], atol=1e-6)
+
+
+def test_pools_expanded_by_learner_hold_the_same_pairs(spark):
+    user_scope = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (3, "b"), (4, "none")], "user_id long, scope string")
+    item_scope = spark.createDataFrame([(10, "a"), (11, "a"), (12, "a"), (20, "b")], "item_id long, scope string")
+    train = spark.createDataFrame([(1, 10, 3), (1, 20, 1), (2, 99, 1), (3, 20, 2)], "user_id long, item_id long, weight long")
+    pools = Pools(user_scope, item_scope)
+    pairs = unseen_pairs(pools, train)
+    expected = {(1, 11), (1, 12), (2, 10), (2, 11), (2, 12)}
+    assert sorted(map(tuple, pairs.collect())) == sorted(expected)
+    assert {tuple(r) for r in flagged_pairs(pools, train).collect()} == {(u, i, False) for u, i in expected} | {
+        (1, 10, True), (1, 20, True), (3, 20, True)}
+    assert {r["n"] for r in pairs.withColumn("p", F.spark_partition_id()).groupBy("user_id").agg(
+        F.count_distinct("p").alias("n")).collect()} == {1}
+
+
 @pytest.mark.parametrize("t,dof,p", [(2.776445, 4, 0.05), (1.0, 1, 0.5), (3.182446, 3, 0.05),
                                      (4.302653, 2, 0.05), (2.570582, 5, 0.05), (0.0, 4, 1.0)])
 def test_student_t_p_values(spark, t, dof, p):
