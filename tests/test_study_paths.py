@@ -56,3 +56,10 @@ def test_later_weeks_leave_earlier_ones_alone(spark):
     assert replayed(14) == [r for r in whole if r[0] < 2]
     assert [r[2:6] for r in whole if r[0] == 0] == [(0.0, 0.0, 0.0, 0.0)] * 2
     assert [r[2] for r in whole if r[0] == 2] == [1.0, 1.0]
+
+
+def test_replay_keeps_used_items_in_one_row(spark):
+    # Made-up first uses: the row count must follow the weeks, not the items used before them.
+    first_use = spark.createDataFrame([(1, 5, 0), (1, 6, 0), (1, 7, 2), (2, 5, 1)], "user_id long, item_id long, week int")
+    found = {(r["user_id"], r["week"]): sorted(r["seen"]) for r in replay.weeks_with_history(first_use).collect()}
+    assert found == {(1, 0): [], (1, 2): [5, 6], (2, 1): []}
