@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from learnrank import config
-from learnrank.plans import evaluation, models_jobs, tuning
+from learnrank.operators import interactions
+from learnrank.plans import cv, evaluation, models_jobs, tuning
 from tests.helpers import rows_of_spark
 
 
@@ -33,3 +35,14 @@ def test_second_run_reuses_the_split(spark, small_dir, monkeypatch):
 
     monkeypatch.setattr(evaluation, "build_split", refuse)
     assert rows_of_spark(evaluation.split_reuse_job(spark, small_dir)) == first
+
+
+def test_tasks_group_a_bounded_number_of_log_rows(spark, monkeypatch):
+    monkeypatch.setattr(interactions, "ROWS_IN_TASK", 100)
+    # Made-up log: 500 learners with ten rows each.
+    log = spark.range(5000).selectExpr("id % 500 AS user_id", "id AS item_id", "1 AS day", "1L AS weight")
+    dealt = interactions.dealt_by_learner(log)
+    assert dealt.rdd.getNumPartitions() == 50
+    assert dealt.groupBy("user_id", F.spark_partition_id()).count().count() == 500
+    plan = cv.fold_cells(log, [(1, 1, 1)])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
