@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from learnrank.functions.columns import scope_key
 from learnrank.operators.candidates import registered_scopes
+from learnrank.operators.interactions import dealt_by_learner
 from learnrank.operators.joins import join_catalogue
 from learnrank.sources.schemas import SCHEMAS, TABLE_NAMES
 from learnrank.sources.tables import bind_schema, read_raw, read_table
@@ -65,6 +66,7 @@ def log_quality_report(student_vle: DataFrame, vle: DataFrame,
     def repeated() -> F.Column:
         return F.coalesce(F.sum(F.col("times") - 1), F.lit(0))
 
+    student_vle = dealt_by_learner(student_vle, "id_student")
     copies = student_vle.groupBy(*student_vle.columns).agg(F.count(F.lit(1)).alias("times"))
     rows = copies.agg(
         times(F.lit(True)).alias("rows"), times(F.col("date").isNull()).alias("null_day"),
