@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnrank.functions.columns import scope_key
-from learnrank.operators.interactions import interaction_log
+from learnrank.operators.interactions import dealt_by_learner, interaction_log
 from learnrank.operators.joins import join_catalogue
 from learnrank.operators.ordinals import ordinal_by
 from learnrank.sources.tables import read_table
@@ -167,7 +167,7 @@ def learner_history(users: DataFrame, student_vle: DataFrame, student_assessment
 
 def learner_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """Log rows of the moderate-activity learners (the set used for worked examples)."""
-    clicks = read_table(spark, folder, "student_vle")
+    clicks = dealt_by_learner(read_table(spark, folder, "student_vle"), "id_student")
     band = activity_band(clicks)
     history = learner_history(band, clicks, read_table(spark, folder, "student_assessment"),
                               read_table(spark, folder, "student_info"))
