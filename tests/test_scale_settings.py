@@ -46,3 +46,17 @@ def test_tasks_group_a_bounded_number_of_log_rows(spark, monkeypatch):
     assert dealt.groupBy("user_id", F.spark_partition_id()).count().count() == 500
     plan = cv.fold_cells(log, [(1, 1, 1)])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_fold_pairs_hold_the_cells_of_every_fold(spark):
+    # Made-up log: repeated clicks, a click without a day and one without a weight.
+    clicks = [(u, i, (7 * u + 3 * i) % 20, u + i) for u in range(8) for i in range(9)] * 2 + [(1, 1, None, 5), (2, 50, 3, None)]
+    log = spark.createDataFrame(clicks, "user_id long, item_id long, day int, weight long")
+    bounds = cv.fold_bounds(log, 4)
+    pairs, found = cv.fold_pairs(log, bounds), []
+    assert pairs.count() == pairs.select("user_id", "item_id").distinct().count()
+    for fold, _, cutoff in bounds:
+        for side, bit in (("train", 2 * fold), ("test", 2 * fold + 1)):
+            cells = pairs.where(F.col("sides").bitwiseAND(F.lit(1 << bit)) != 0)
+            found += [(fold, side, *r, cutoff) for r in cells.select("user_id", "item_id", f"{side}_{fold}").collect()]
+    assert sorted(found, key=repr) == sorted((tuple(r) for r in cv.fold_cells(log, bounds).collect()), key=repr)
